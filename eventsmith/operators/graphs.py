@@ -16,6 +16,9 @@ from eventsmith.tables import shared_dir
 # Rounds between lineage cuts. Every round's state is small next to the
 # edges, and cutting each round keeps every round's work to one step.
 CHECKPOINT_EVERY = 1
+# Rounds between written cuts for PageRank. A round refers to the previous
+# ranks twice, so an uncut plan doubles every round; cut every round.
+CUT_EVERY = 1
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -58,13 +61,14 @@ def bipartite_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, w)``; ranks sum to 1.
 
     Nodes without out-edges spread their rank evenly over all nodes. Power
-    iteration stops once the bound on the remaining error, the last L1
-    change times ``damping / (1 - damping)``, falls below ``tol`` times the
-    smallest possible rank ``(1 - damping) / N``.
+    iteration stops once no rank changes by more than ``tol`` of itself in a
+    round; the error left is then about ``tol * damping / (1 - damping)``
+    of each rank. Each round's ranks are cached, and written to the shared
+    folder every ``CUT_EVERY`` rounds to cut the lineage.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -80,6 +84,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
     base = (1.0 - damping) / n
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.filter(F.col("has_out").isNull()).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    previous = None
     round_no = 0
     while True:
         round_no += 1
@@ -90,13 +95,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
         )
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("contrib", F.lit(0.0)) + F.lit(dangling / n))
         updated = ranks.join(contrib, "node", "left").select(
-            "node", "has_out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
+            "node", "has_out", new_rank.alias("rank"), (F.abs(new_rank - F.col("rank")) / new_rank).alias("rel")
         )
-        updated = _cut(updated, round_no)
-        # One pass gives both the change of this round and the next round's dangling mass.
+        updated = updated.checkpoint(eager=True) if round_no % CUT_EVERY == 0 else updated.persist()
+        # One pass gives both the largest relative change and the next dangling mass.
         change, dangling = updated.select(
-            F.sum("delta"), F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0))
+            F.max("rel"), F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0))
         ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         ranks = updated.select("node", "has_out", "rank")
-        if change * damping / (1.0 - damping) < tol * base:
+        if change < tol:
             return ranks.select("node", "rank")

@@ -130,3 +130,62 @@ def duplicate_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_reference_rejects(spark: SparkSession, root: str) -> DataFrame:
     return cell_rejects(_cells(spark, root))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return. Tests compare each job with it.
+CELL_DIMENSION_SQL = r"""
+WITH c AS (
+  SELECT rncId,
+    CASE WHEN regexp_full_match(cellId, '[+-]?[0-9]+') THEN TRY_CAST(cellId AS INTEGER) END AS cell_id,
+    CASE WHEN regexp_full_match(trueServingCoverageArea.longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
+         THEN TRY_CAST(trueServingCoverageArea.longitude AS DOUBLE) END AS longitude,
+    CASE WHEN regexp_full_match(trueServingCoverageArea.latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
+         THEN TRY_CAST(trueServingCoverageArea.latitude AS DOUBLE) END AS latitude,
+    CASE WHEN regexp_full_match(trueServingCoverageArea.semimajor, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
+         THEN TRY_CAST(trueServingCoverageArea.semimajor AS DOUBLE) END AS accuracy
+  FROM cell_sites
+)
+SELECT cell_id, rncId, longitude, latitude, accuracy FROM c
+WHERE cell_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+NETWORK_ENRICH_BATCH_SQL = (
+    "WITH cells AS ("
+    + CELL_DIMENSION_SQL
+    + r""")
+SELECT e.cell_id, e.event_id, e.reason_code, e.event_time, e.user_id_seq, e.subscriber, e.srnti,
+       e.technology, e.time_zone, r.REASON_NAME AS establishcause, c.rncId, c.longitude, c.latitude, c.accuracy
+FROM network_events e
+LEFT JOIN reason_codes r ON e.reason_code = r.REASON_CODE
+JOIN cells c ON c.cell_id = e.cell_id
+WHERE e.event_time IS NOT NULL AND e.user_id_seq IS NOT NULL
+"""
+)
+
+CELL_HOURLY_LOAD_SQL = r"""
+SELECT cell_id, date_trunc('hour', make_timestamp(event_time * 1000)) AS hour,
+       count(DISTINCT event_id) AS events, count(DISTINCT user_id_seq) AS subscribers
+FROM network_events WHERE cell_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+"""
+
+CAUSE_TECHNOLOGY_CUBE_SQL = (
+    "WITH enriched AS ("
+    + NETWORK_ENRICH_BATCH_SQL
+    + r""")
+SELECT establishcause, technology, CAST(grouping(establishcause, technology) AS INTEGER) AS level,
+       count(*) AS events
+FROM enriched GROUP BY CUBE (establishcause, technology)
+"""
+)
+
+UNKNOWN_CELL_EVENTS_SQL = (
+    "WITH cells AS ("
+    + CELL_DIMENSION_SQL
+    + r""")
+SELECT event_id, cell_id, 'null_cell' AS reason FROM network_events WHERE cell_id IS NULL
+UNION ALL
+SELECT event_id, cell_id, 'unknown_cell' FROM network_events e
+WHERE cell_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cells c WHERE c.cell_id = e.cell_id)
+"""
+)
