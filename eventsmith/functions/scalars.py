@@ -50,11 +50,25 @@ def wrap32(c: Column | str) -> Column:
     return F.shiftright(F.shiftleft(as_long, 32), 32).cast("int")
 
 
+def drop_trailing_separators(c: Column | str, sep: str = ",") -> Column:
+    """The text without separators at its end: what trailing empty fields leave."""
+    return F.rtrim(_col(c), F.lit(sep))
+
+
 def split_fields(c: Column | str, sep: str = ",") -> Column:
     """Split on every separator, ignoring quotes, and drop trailing empty fields."""
-    text = _col(c)
-    trimmed = F.regexp_replace(text, f"{sep}+\\z", "")
-    return F.split(trimmed, sep, -1)
+    return F.split(drop_trailing_separators(c, sep), sep, -1)
+
+
+def field_count(c: Column | str, sep: str = ",") -> Column:
+    """Number of fields ``split_fields`` gives, counted without building the array."""
+    trimmed = drop_trailing_separators(c, sep)
+    return F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit(""))) + F.lit(1)
+
+
+def nth_field(c: Column | str, n: int, sep: str = ",") -> Column:
+    """The ``n``-th field (1-based) of ``split_fields``, without building the array."""
+    return F.split_part(drop_trailing_separators(c, sep), F.lit(sep), F.lit(n))
 
 
 def trim_field(c: Column | str) -> Column:

@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsmith.functions.scalars import (
+    field_count,
     local_to_epoch,
+    nth_field,
     split_fields,
     trim_field,
     try_parse_int,
@@ -74,20 +76,22 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
     Input columns are kept. The helper column ``__fields`` holds the raw,
     untrimmed fields; ``typed_lines`` and ``line_rejects`` consume it.
+    The reason is computed without the field array (a comma count and
+    direct field lookups), so a filter on it that Spark moves below the
+    projection does not split every line again.
     """
     text = F.col(value)
-    with_fields = lines.withColumn(_FIELDS, split_fields(text))
-    n_fields = F.size(F.col(_FIELDS))
     bad_int = F.lit(False)
     for name in INT_FIELDS:
-        bad_int = bad_int | try_parse_int(_field(RAW_FIELDS.index(name))).isNull()
+        raw = trim_field(nth_field(text, RAW_FIELDS.index(name) + 1))
+        bad_int = bad_int | try_parse_int(raw).isNull()
     reason = (
         F.when(F.length(text) == 0, F.lit("empty"))
         .when(text.startswith(" "), F.lit("indented"))
-        .when(n_fields != len(RAW_FIELDS), F.lit("field_count"))
+        .when(field_count(text) != len(RAW_FIELDS), F.lit("field_count"))
         .when(bad_int, F.lit("bad_integer"))
     )
-    return with_fields.withColumn("reason", reason)
+    return lines.withColumn("reason", reason).withColumn(_FIELDS, split_fields(text))
 
 
 def admitted(classified: DataFrame) -> DataFrame:

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from eventsmith.operators import sessions, web_reports
 from eventsmith.operators.web_events import lenient_lines, line_rejects, normalize_web_events, normalizer_for, web_events
 from eventsmith.session import require_utc, require_zone
-from eventsmith.tables import WEB_LINES, load, new_output_path
+from eventsmith.tables import WEB_LINES, load_feed, new_output_path
 
 LINE_KEY = ["file_name", "line_no"]
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, WEB_LINES)
+    return load_feed(spark, root, WEB_LINES)
 
 
 def events_of(spark: SparkSession, root: str, tz: str = "UTC", keep: list[str] | None = None) -> DataFrame:

@@ -29,6 +29,22 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def load_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a feed table whose rows need CPU-heavy parsing, spread over all cores.
+
+    A feed read from few large row groups or files gives fewer scan tasks
+    than cores, and one task would parse most of it. Only then are the rows
+    dealt round-robin over ``defaultParallelism`` partitions. A large feed
+    already scans as many more splits than cores and is left as it is, so no
+    shuffle is added where the data is big.
+    """
+    df = load(spark, root, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
