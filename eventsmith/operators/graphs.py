@@ -1,9 +1,9 @@
 """Iterative graph algorithms as rounds of DataFrame joins and aggregations.
 
 The driver only loops over rounds and reads one number per round (how much
-changed); vertices and edges stay distributed. Lineage is cut by
-``checkpoint()`` into the session's shared folder, so a lost executor
-recomputes at most one round.
+changed); vertices and edges stay distributed. Rounds are cached and the
+lineage is cut by ``checkpoint()`` into the session's shared folder every
+``CUT_EVERY`` rounds, so a lost executor recomputes at most that many rounds.
 """
 
 from __future__ import annotations
@@ -13,19 +13,31 @@ from pyspark.sql import functions as F
 
 from eventsmith.tables import shared_dir
 
-# Rounds between lineage cuts. Every round's state is small next to the
-# edges, and cutting each round keeps every round's work to one step.
-CHECKPOINT_EVERY = 1
-# Rounds between written cuts for PageRank. A round refers to the previous
-# ranks twice, so an uncut plan doubles every round; cut every round.
+# Rounds between lineage cuts. Rounds in between are cached; every
+# CUT_EVERY-th is written to the shared folder, which bounds recomputation
+# after a lost executor. Measured: a write every round is the fastest, as
+# each round is small and a longer cached lineage costs more to plan.
 CUT_EVERY = 1
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+class _Rounds:
+    """Caches each round's result, cutting the lineage every ``CUT_EVERY`` rounds."""
+
+    def __init__(self) -> None:
+        self.round_no = 0
+        self.previous: DataFrame | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.round_no += 1
+        if self.round_no % CUT_EVERY == 0:
+            shared_dir(df.sparkSession)
+            kept = df.checkpoint(eager=True)
+        else:
+            kept = df.persist()
+        if self.previous is not None:
+            self.previous.unpersist()
+        self.previous = kept
+        return kept
 
 
 def bipartite_components(edges: DataFrame) -> DataFrame:
@@ -36,75 +48,80 @@ def bipartite_components(edges: DataFrame) -> DataFrame:
     node of its component. Labels propagate node -> via -> node until no
     label shrinks; each round is two grouped minimums and two equi-joins,
     with partial aggregation, so a ``via`` value shared by very many nodes
-    is reduced before the shuffle.
+    is reduced before the shuffle. Every node also has a private ``via`` of
+    its own, which carries its current label through the round.
     """
-    edges = edges.select("node", "via").distinct()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    round_no = 0
+    real = edges.select("node", F.struct(F.lit(0).alias("kind"), F.col("via").cast("string").alias("key")).alias("via"))
+    nodes = edges.select("node").distinct()
+    own = nodes.select("node", F.struct(F.lit(1).alias("kind"), F.to_json("node").alias("key")).alias("via"))
+    links = real.union(own).distinct()
+    shared_dir(edges.sparkSession)
+    links = links.checkpoint(eager=True)
+    labels = nodes.withColumn("label", F.col("node"))
+    rounds = _Rounds()
     while True:
-        round_no += 1
-        via_label = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
-        offered = edges.join(via_label, "via").groupBy("node").agg(F.min("label").alias("offered"))
-        updated = (
-            labels.withColumnRenamed("label", "label_old")
-            .join(offered, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label_old"), F.coalesce(F.col("offered"), F.col("label_old"))).alias("label"),
-                (F.col("offered") < F.col("label_old")).alias("shrunk"),
-            )
+        via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
+        offered = links.join(via_label, "via").groupBy("node").agg(
+            F.min("label").alias("label"),
+            F.min(F.when(F.col("via.kind") == 1, F.col("label"))).alias("previous"),
         )
-        updated = _cut(updated, round_no)
+        # Labels only shrink, so a round that changes nothing is the fixpoint.
+        updated = rounds.keep(offered.withColumn("shrunk", F.col("label") < F.col("previous")))
         changed = updated.filter(F.col("shrunk")).count()
         labels = updated.select("node", "label")
         if changed == 0:
             return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, w)``; ranks sum to 1.
 
     Nodes without out-edges spread their rank evenly over all nodes. Power
     iteration stops once no rank changes by more than ``tol`` of itself in a
-    round; the error left is then about ``tol * damping / (1 - damping)``
-    of each rank. Each round's ranks are cached, and written to the shared
-    folder every ``CUT_EVERY`` rounds to cut the lineage.
+    round; the error left is then at most about ``tol * damping / (1 - damping)``
+    of each rank. Every node has a zero-weight edge to itself that carries
+    its previous rank and whether it has out-edges through the round.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    shared_dir(edges.sparkSession)
-    norm = norm.checkpoint(eager=True)
+    moves = edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("w") / F.col("out_w")).alias("p"), F.lit(False).alias("own"), F.lit(None).cast("boolean").alias("has_out")
+    )
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
+    own = nodes.select(
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"),
+        F.coalesce("has_out", F.lit(False)).alias("has_out"),
+    )
+    shared_dir(edges.sparkSession)
+    links = moves.union(own).checkpoint(eager=True)
+    n = links.filter(F.col("own")).count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
-    dangling = ranks.filter(F.col("has_out").isNull()).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    previous = None
-    round_no = 0
+    ranks = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
+    dangling = nodes.filter(F.col("has_out").isNull()).count() / n
+    rounds = _Rounds()
     while True:
-        round_no += 1
-        contrib = (
-            norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        flows = (
+            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("contrib"))
+            .agg(
+                F.sum(F.col("rank") * F.col("p")).alias("contrib"),
+                F.max(F.when(F.col("own"), F.col("rank"))).alias("previous"),
+                F.max(F.when(F.col("own"), F.col("has_out"))).alias("has_out"),
+            )
         )
-        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("contrib", F.lit(0.0)) + F.lit(dangling / n))
-        updated = ranks.join(contrib, "node", "left").select(
-            "node", "has_out", new_rank.alias("rank"), (F.abs(new_rank - F.col("rank")) / new_rank).alias("rel")
+        new_rank = F.lit(base) + F.lit(damping) * (F.col("contrib") + F.lit(dangling / n))
+        updated = rounds.keep(
+            flows.select(
+                "node", "has_out", new_rank.alias("rank"), (F.abs(new_rank - F.col("previous")) / new_rank).alias("rel")
+            )
         )
-        updated = updated.checkpoint(eager=True) if round_no % CUT_EVERY == 0 else updated.persist()
         # One pass gives both the largest relative change and the next dangling mass.
         change, dangling = updated.select(
-            F.max("rel"), F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0))
+            F.max("rel"), F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
         ).first()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
         ranks = updated.select("node", "has_out", "rank")
         if change < tol:
             return ranks.select("node", "rank")
