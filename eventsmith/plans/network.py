@@ -189,3 +189,72 @@ SELECT event_id, cell_id, 'unknown_cell' FROM network_events e
 WHERE cell_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cells c WHERE c.cell_id = e.cell_id)
 """
 )
+
+_ENRICHED_ROWS = "(" + NETWORK_ENRICH_BATCH_SQL + ")"
+
+EVENT_EPOCH_SECONDS_SQL = """
+SELECT event_id, event_time,
+       CAST(((trunc(event_time / 1000) + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER)
+         AS epoch_seconds
+FROM network_events
+"""
+
+EVENT_TECHNOLOGY_CODES_SQL = """
+SELECT event_id, technology,
+       CASE technology WHEN 'LUCENT_LTE' THEN 3 WHEN 'LUCENT_3G1X' THEN 4 WHEN 'SAMSUNG_3G1X' THEN 4
+                       WHEN 'LUCENT_EVDO' THEN 5 ELSE -1 END AS technology_code
+FROM network_events
+"""
+
+EVENT_ZONE_NAMES_SQL = """
+SELECT event_id, time_zone,
+       CASE WHEN time_zone IN ('EDT', 'EST') THEN 'America/New_York' ELSE time_zone END AS zone
+FROM network_events
+"""
+
+EVENTS_BY_CAUSE_SQL = f"""
+SELECT establishcause, count(*) AS events, count(DISTINCT user_id_seq) AS subscribers
+FROM {_ENRICHED_ROWS} GROUP BY ALL
+"""
+
+TECHNOLOGY_MIX_PER_CELL_SQL = """
+SELECT cell_id, CASE technology WHEN 'LUCENT_LTE' THEN 3 WHEN 'LUCENT_3G1X' THEN 4 WHEN 'SAMSUNG_3G1X' THEN 4
+                                WHEN 'LUCENT_EVDO' THEN 5 ELSE -1 END AS technology_code, count(*) AS events
+FROM network_events WHERE cell_id IS NOT NULL GROUP BY ALL
+"""
+
+SUBSCRIBER_DAILY_ACTIVITY_SQL = """
+SELECT user_id_seq, CAST(make_timestamp(event_time * 1000) AS DATE) AS day,
+       count(DISTINCT event_id) AS events, count(DISTINCT cell_id) AS cells, count(DISTINCT srnti) AS calls
+FROM network_events WHERE user_id_seq IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+"""
+
+NETWORK_EVENT_DEDUP_SQL = "SELECT DISTINCT * FROM network_events"
+
+UNMATCHED_REASON_CODES_SQL = """
+SELECT reason_code, count(*) AS events FROM network_events e
+WHERE NOT EXISTS (SELECT 1 FROM reason_codes r WHERE r.REASON_CODE = e.reason_code)
+GROUP BY reason_code
+"""
+
+DUPLICATE_LOOKUP_KEYS_SQL = (
+    "WITH cells AS ("
+    + CELL_DIMENSION_SQL
+    + """)
+SELECT 'reason_codes' AS lookup, CAST(REASON_CODE AS BIGINT) AS key_value, count(*) AS copies
+FROM reason_codes GROUP BY REASON_CODE HAVING count(*) >= 2
+UNION ALL
+SELECT 'cell_sites', CAST(cell_id AS BIGINT), count(*) FROM cells GROUP BY cell_id HAVING count(*) >= 2
+"""
+)
+
+CELL_COMPOSITE_IDS_SQL = """
+WITH c AS (
+  SELECT CASE WHEN regexp_full_match(cellId, '[+-]?[0-9]+') THEN TRY_CAST(cellId AS INTEGER) END AS cell_id, rncId
+  FROM cell_sites
+)
+SELECT cell_id, rncId,
+       CAST((((rncId % 65536 + 65536) % 65536) * 65536 + cell_id + 2147483648) % 4294967296 - 2147483648 AS INTEGER)
+         AS composite_cell_id
+FROM c WHERE cell_id IS NOT NULL
+"""

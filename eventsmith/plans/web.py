@@ -241,3 +241,94 @@ SELECT site_id, user_id, min(time_stamp) AS session_start, max(time_stamp) AS se
        count(*) AS events, CAST(sum(clicks) AS BIGINT) AS clicks
 FROM s GROUP BY site_id, user_id, session
 """
+
+_EVENT_ROWS = "(" + WEB_EVENTS_SQL.replace("{tz}", "UTC") + ")"
+
+WEB_FIELDS_LENIENT_SQL = (
+    "WITH c AS ("
+    + WEB_LINE_CLASSES_SQL
+    + r""")
+SELECT file_name, line_no, t[1] AS site_id, t[2] AS user_id, t[3] AS url,
+       CAST(floor(epoch(CASE WHEN regexp_full_match(t[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
+                        THEN TRY_CAST(t[4] AS TIMESTAMPTZ) END)) AS INTEGER) AS time_stamp,
+       ws AS window_size, t[6] AS user_agent, t[7] AS language, t[8] AS ipaddress, t[9] AS tool_behav_data,
+       ck AS clicks
+FROM c WHERE reason IS NULL OR reason = 'bad_integer'
+"""
+)
+
+SITE_DAILY_UNIQUE_USERS_SQL = f"""
+SELECT site_id, CAST(make_timestamp(CAST(time_stamp AS BIGINT) * 1000000) AS DATE) AS day,
+       count(DISTINCT user_id) AS users, count(*) AS events
+FROM {_EVENT_ROWS} WHERE time_stamp IS NOT NULL AND user_id <> '' GROUP BY ALL
+"""
+
+NEW_VS_RETURNING_USERS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT site_id, user_id, CAST(make_timestamp(CAST(time_stamp AS BIGINT) * 1000000) AS DATE) AS day
+  FROM {_EVENT_ROWS} WHERE time_stamp IS NOT NULL AND user_id <> ''
+), f AS (SELECT *, min(day) OVER (PARTITION BY site_id, user_id) AS first_day FROM d)
+SELECT site_id, day, CAST(sum(CASE WHEN day = first_day THEN 1 ELSE 0 END) AS BIGINT) AS new_users,
+       CAST(sum(CASE WHEN day = first_day THEN 0 ELSE 1 END) AS BIGINT) AS returning_users
+FROM f GROUP BY ALL
+"""
+
+LANGUAGE_SHARE_PER_SITE_SQL = f"""
+SELECT site_id, language, events, events / sum(events) OVER (PARTITION BY site_id) AS share
+FROM (SELECT site_id, language, count(*) AS events FROM {_EVENT_ROWS} GROUP BY ALL)
+"""
+
+IP_USER_FANOUT_SQL = f"""
+SELECT ipaddress, count(*) AS events,
+       count(DISTINCT CASE WHEN user_id <> '' THEN (site_id, user_id) END) AS users,
+       count(DISTINCT site_id) AS sites
+FROM {_EVENT_ROWS} GROUP BY ALL
+"""
+
+USER_FIRST_LAST_SEEN_SQL = f"""
+SELECT site_id, user_id, min(time_stamp) AS first_seen, max(time_stamp) AS last_seen,
+       count(*) AS events, count(DISTINCT url) AS urls
+FROM {_EVENT_ROWS} WHERE user_id <> '' GROUP BY ALL
+"""
+
+SITE_DAY_HOUR_ROLLUP_SQL = f"""
+WITH e AS (
+  SELECT site_id, make_timestamp(CAST(time_stamp AS BIGINT) * 1000000) AS ts, clicks
+  FROM {_EVENT_ROWS} WHERE time_stamp IS NOT NULL
+)
+SELECT site_id, CAST(ts AS DATE) AS day, CAST(hour(ts) AS INTEGER) AS hour_of_day,
+       count(*) AS events, CAST(sum(clicks) AS BIGINT) AS clicks
+FROM e GROUP BY ROLLUP (site_id, CAST(ts AS DATE), CAST(hour(ts) AS INTEGER))
+"""
+
+DEDUP_WEB_EVENTS_SQL = f"SELECT DISTINCT {EVENT_COLUMNS_SQL} FROM {_EVENT_ROWS}"
+
+DUPLICATE_LINE_REPORT_SQL = """
+SELECT value, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM web_lines WHERE length(value) > 0 GROUP BY value HAVING count(*) >= 2
+"""
+
+FEED_FILE_QUALITY_SQL = (
+    "WITH c AS ("
+    + WEB_LINE_CLASSES_SQL
+    + r"""), e AS ("""
+    + WEB_EVENTS_SQL.replace("{tz}", "UTC")
+    + r"""), per_file AS (
+  SELECT file_name, count(*) AS lines,
+         count(*) FILTER (WHERE reason IS NULL) AS accepted,
+         count(*) FILTER (WHERE reason = 'empty') AS empty,
+         count(*) FILTER (WHERE reason = 'indented') AS indented,
+         count(*) FILTER (WHERE reason = 'field_count') AS field_count,
+         count(*) FILTER (WHERE reason = 'bad_integer') AS bad_integer
+  FROM c GROUP BY file_name
+), nt AS (SELECT file_name, count(*) FILTER (WHERE time_stamp IS NULL) AS null_time FROM e GROUP BY file_name)
+SELECT p.*, coalesce(nt.null_time, 0) AS null_time FROM per_file p LEFT JOIN nt USING (file_name)
+"""
+)
+
+LATE_LINE_REPORT_SQL = f"""
+SELECT file_name, max(landed_at) AS landed_at, count(*) AS accepted,
+       count(*) FILTER (WHERE epoch(landed_at) - time_stamp > 3600) AS late,
+       CAST(max(CAST(epoch(landed_at) AS BIGINT) - time_stamp) AS BIGINT) AS max_lateness_s
+FROM {_EVENT_ROWS} WHERE time_stamp IS NOT NULL GROUP BY file_name
+"""

@@ -21,6 +21,27 @@ CASES = [
     (network.cell_hourly_load, network.CELL_HOURLY_LOAD_SQL),
     (network.cause_technology_cube, network.CAUSE_TECHNOLOGY_CUBE_SQL),
     (network.unknown_cell_events, network.UNKNOWN_CELL_EVENTS_SQL),
+    (web.web_fields_lenient, web.WEB_FIELDS_LENIENT_SQL),
+    (web.site_daily_unique_users, web.SITE_DAILY_UNIQUE_USERS_SQL),
+    (web.new_vs_returning_users, web.NEW_VS_RETURNING_USERS_SQL),
+    (web.language_share_per_site, web.LANGUAGE_SHARE_PER_SITE_SQL),
+    (web.ip_user_fanout, web.IP_USER_FANOUT_SQL),
+    (web.user_first_last_seen, web.USER_FIRST_LAST_SEEN_SQL),
+    (web.site_day_hour_rollup, web.SITE_DAY_HOUR_ROLLUP_SQL),
+    (web.dedup_web_events, web.DEDUP_WEB_EVENTS_SQL),
+    (web.duplicate_line_report, web.DUPLICATE_LINE_REPORT_SQL),
+    (web.feed_file_quality, web.FEED_FILE_QUALITY_SQL),
+    (web.late_line_report, web.LATE_LINE_REPORT_SQL),
+    (network.event_epoch_seconds, network.EVENT_EPOCH_SECONDS_SQL),
+    (network.event_technology_codes, network.EVENT_TECHNOLOGY_CODES_SQL),
+    (network.event_zone_names, network.EVENT_ZONE_NAMES_SQL),
+    (network.events_by_cause, network.EVENTS_BY_CAUSE_SQL),
+    (network.technology_mix_per_cell, network.TECHNOLOGY_MIX_PER_CELL_SQL),
+    (network.subscriber_daily_activity, network.SUBSCRIBER_DAILY_ACTIVITY_SQL),
+    (network.network_event_dedup, network.NETWORK_EVENT_DEDUP_SQL),
+    (network.unmatched_reason_codes, network.UNMATCHED_REASON_CODES_SQL),
+    (network.duplicate_lookup_keys, network.DUPLICATE_LOOKUP_KEYS_SQL),
+    (network.cell_composite_ids, network.CELL_COMPOSITE_IDS_SQL),
 ]
 
 
