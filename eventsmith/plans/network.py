@@ -258,3 +258,14 @@ SELECT cell_id, rncId,
          AS composite_cell_id
 FROM c WHERE cell_id IS NOT NULL
 """
+
+CALL_SUMMARIES_SQL = """
+WITH c AS (
+  SELECT *, CAST(((('0x' || substr(md5(coalesce(subscriber, 'null') || CAST(srnti AS VARCHAR)), 1, 16))::UBIGINT::HUGEINT
+                   + 9223372036854775808) % 18446744073709551616) - 9223372036854775808 AS BIGINT) AS call_id
+  FROM network_events WHERE srnti IS NOT NULL
+)
+SELECT call_id, count(DISTINCT event_id) AS events, min(event_time) AS first_time, max(event_time) AS last_time,
+       count(DISTINCT cell_id) AS cells
+FROM c GROUP BY call_id
+"""

@@ -182,3 +182,25 @@ def test_forecast_beats_zero_on_held_out_day(spark, data_root):
     err_model = sum((pred.get(k, 0.0) - actual.get(k, 0)) ** 2 for k in keys)
     err_zero = sum(v**2 for v in actual.values())
     assert err_model <= err_zero
+
+
+def test_events_local_day(spark, data_root):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from eventsmith.plans import network as network_jobs
+
+    root = os.path.join(data_root, "sf0.01")
+    expected = Counter()
+    for r in spark.read.parquet(f"{root}/network_events.parquet").select("event_time", "time_zone").collect():
+        if r["event_time"] is None:
+            continue
+        zone = "America/New_York" if r["time_zone"] in ("EDT", "EST") else r["time_zone"]
+        try:
+            tz = ZoneInfo(zone) if zone else None
+        except (ValueError, KeyError):
+            tz = None
+        instant = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=r["event_time"])
+        expected[(zone, instant.astimezone(tz).date() if tz else None)] += 1
+    got = {(r[0], r[1]): r[2] for r in network_jobs.events_local_day(spark, root).collect()}
+    assert got == dict(expected)

@@ -42,6 +42,7 @@ CASES = [
     (network.unmatched_reason_codes, network.UNMATCHED_REASON_CODES_SQL),
     (network.duplicate_lookup_keys, network.DUPLICATE_LOOKUP_KEYS_SQL),
     (network.cell_composite_ids, network.CELL_COMPOSITE_IDS_SQL),
+    (network.call_summaries, network.CALL_SUMMARIES_SQL),
 ]
 
 
