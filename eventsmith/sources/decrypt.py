@@ -1,0 +1,60 @@
+"""Decrypting OpenPGP-encrypted delivery files as a Spark job.
+
+Files (``path, content``) are spread over tasks by the scan; each task
+unlocks the secret key ring once, then decrypts its files one at a time.
+A file that cannot be decrypted gets its error message and a null content
+instead of failing the job, so one bad delivery does not stop the rest.
+The key ring and passphrase travel inside the task closure, never in a
+column, a literal or a reader option, so they do not appear in plans or logs.
+
+The output has the shape of a file source (``path, content``) plus
+``error``, so readable plaintexts feed the same parsers as clear deliveries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventsmith.sources.openpgp import decrypt_message, read_key_ring
+from eventsmith.workers import ship_package
+
+DECRYPTED_SCHEMA = "path STRING, content BINARY, error STRING"
+_ARROW_SCHEMA = pa.schema([("path", pa.string()), ("content", pa.binary()), ("error", pa.string())])
+
+
+def _decryptor(key_ring: bytes, passphrase: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            keys, ring_error = read_key_ring(key_ring, passphrase), None
+        except Exception as err:
+            keys, ring_error = None, f"key ring: {err}"
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            for i, path in enumerate(paths):
+                plain, error = None, ring_error
+                if keys is not None:
+                    try:
+                        plain = decrypt_message(contents[i].as_py() or b"", keys)
+                    except Exception as err:
+                        error = str(err) or type(err).__name__
+                yield pa.RecordBatch.from_pydict(
+                    {"path": [path], "content": [plain], "error": [error]}, schema=_ARROW_SCHEMA
+                )
+
+    return run
+
+
+def decrypt_files(files: DataFrame, key_ring: bytes, passphrase: str) -> DataFrame:
+    """``path, content, error`` for each encrypted file: plaintext, or null and the reason."""
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(_decryptor(key_ring, passphrase), DECRYPTED_SCHEMA)
+
+
+def decrypted(files: DataFrame) -> DataFrame:
+    """The files that decrypted, as ``path, content``."""
+    return files.filter(F.col("error").isNull()).select("path", "content")

@@ -1,0 +1,325 @@
+"""Decrypt-only reader for OpenPGP (RFC 4880) messages, for encrypted deliveries.
+
+Supported: binary or ASCII-armored messages; an optional leading marker
+packet; RSA public-key encrypted session keys, taking the first recipient
+whose key id is in the secret key ring; RSA secret keys protected by a
+passphrase (S2K simple, salted or iterated-salted; AES-128/192/256);
+integrity-protected data (checked, an altered
+message is an error) and legacy encrypted data; at most one compression
+layer (ZIP, ZLIB, BZip2); one-pass signatures, which are skipped without
+being verified; literal data, which is returned.
+
+AES in CFB mode comes from the system ``libcrypto`` through ``ctypes``;
+RSA uses Python integers. Nothing here has been checked against other
+OpenPGP tools, only against messages built from this specification.
+"""
+
+from __future__ import annotations
+
+import base64
+import bz2
+import ctypes
+import ctypes.util
+import hashlib
+import zlib
+from dataclasses import dataclass
+
+# Symmetric algorithm ids (RFC 4880 9.2) supported here, with key sizes in bytes.
+AES_KEY_SIZES = {7: 16, 8: 24, 9: 32}
+# Hash algorithm ids (RFC 4880 9.4) supported for S2K: MD5, SHA1, SHA256, SHA384, SHA512, SHA224.
+HASHES = {1: "md5", 2: "sha1", 8: "sha256", 9: "sha384", 10: "sha512", 11: "sha224"}
+
+BLOCK = 16
+
+
+class OpenPgpError(ValueError):
+    """A message or key that cannot be decrypted."""
+
+
+_LIB = None
+
+
+def _libcrypto():
+    global _LIB
+    if _LIB is None:
+        lib = ctypes.CDLL(ctypes.util.find_library("crypto") or "libcrypto.so.3")
+        lib.EVP_CIPHER_CTX_new.restype = ctypes.c_void_p
+        lib.EVP_CIPHER_CTX_free.argtypes = [ctypes.c_void_p]
+        for name in ("EVP_aes_128_cfb128", "EVP_aes_192_cfb128", "EVP_aes_256_cfb128"):
+            getattr(lib, name).restype = ctypes.c_void_p
+        for name in ("EVP_DecryptInit_ex", "EVP_EncryptInit_ex"):
+            getattr(lib, name).argtypes = [ctypes.c_void_p, ctypes.c_void_p, ctypes.c_void_p, ctypes.c_char_p, ctypes.c_char_p]
+        for name in ("EVP_DecryptUpdate", "EVP_EncryptUpdate"):
+            getattr(lib, name).argtypes = [
+                ctypes.c_void_p, ctypes.c_char_p, ctypes.POINTER(ctypes.c_int), ctypes.c_char_p, ctypes.c_int
+            ]
+        _LIB = lib
+    return _LIB
+
+
+def aes_cfb(key: bytes, iv: bytes, data: bytes, encrypt: bool = False) -> bytes:
+    """AES in CFB mode with full-block feedback."""
+    lib = _libcrypto()
+    cipher = {16: lib.EVP_aes_128_cfb128, 24: lib.EVP_aes_192_cfb128, 32: lib.EVP_aes_256_cfb128}[len(key)]()
+    ctx = lib.EVP_CIPHER_CTX_new()
+    try:
+        init = lib.EVP_EncryptInit_ex if encrypt else lib.EVP_DecryptInit_ex
+        update = lib.EVP_EncryptUpdate if encrypt else lib.EVP_DecryptUpdate
+        if init(ctx, cipher, None, key, iv) != 1:
+            raise OpenPgpError("cipher initialisation failed")
+        out = ctypes.create_string_buffer(len(data) + BLOCK)
+        written = ctypes.c_int(0)
+        if update(ctx, out, ctypes.byref(written), data, len(data)) != 1:
+            raise OpenPgpError("cipher failed")
+        return out.raw[: written.value]
+    finally:
+        lib.EVP_CIPHER_CTX_free(ctx)
+
+
+def dearmor(data: bytes) -> bytes:
+    """Binary packets of an armored message; binary input is returned as is."""
+    if not data.lstrip().startswith(b"-----BEGIN PGP"):
+        return data
+    lines = data.decode("ascii", "replace").splitlines()
+    body: list[str] = []
+    in_body = seen_begin = False
+    for line in lines:
+        line = line.strip()
+        if line.startswith("-----BEGIN PGP"):
+            seen_begin = True
+            continue
+        if line.startswith("-----END PGP"):
+            break
+        if seen_begin and not in_body:
+            if line == "":
+                in_body = True
+            elif ":" not in line:
+                in_body = True
+                body.append(line)
+            continue
+        if in_body and line and not line.startswith("="):
+            body.append(line)
+    return base64.b64decode("".join(body))
+
+
+def packets(data: bytes) -> list[tuple[int, bytes]]:
+    """(tag, body) of each packet, old or new format, partial lengths joined."""
+    out = []
+    pos = 0
+    while pos < len(data):
+        head = data[pos]
+        pos += 1
+        if not head & 0x80:
+            raise OpenPgpError("not an OpenPGP packet")
+        if head & 0x40:
+            tag = head & 0x3F
+            body = bytearray()
+            while True:
+                first = data[pos]
+                if first < 192:
+                    length, pos = first, pos + 1
+                elif first < 224:
+                    length, pos = ((first - 192) << 8) + data[pos + 1] + 192, pos + 2
+                elif first == 255:
+                    length, pos = int.from_bytes(data[pos + 1 : pos + 5], "big"), pos + 5
+                else:
+                    part = 1 << (first & 0x1F)
+                    body += data[pos + 1 : pos + 1 + part]
+                    pos += 1 + part
+                    continue
+                body += data[pos : pos + length]
+                pos += length
+                break
+            out.append((tag, bytes(body)))
+        else:
+            tag = (head >> 2) & 0x0F
+            kind = head & 0x03
+            if kind == 3:
+                out.append((tag, data[pos:]))
+                break
+            size = 1 << kind
+            length = int.from_bytes(data[pos : pos + size], "big")
+            pos += size
+            out.append((tag, data[pos : pos + length]))
+            pos += length
+        if pos > len(data):
+            raise OpenPgpError("packet cut short")
+    return out
+
+
+def _mpi(data: bytes, pos: int) -> tuple[int, int]:
+    bits = int.from_bytes(data[pos : pos + 2], "big")
+    size = (bits + 7) // 8
+    return int.from_bytes(data[pos + 2 : pos + 2 + size], "big"), pos + 2 + size
+
+
+def s2k_key(spec: bytes, passphrase: bytes, size: int) -> tuple[bytes, int]:
+    """Key of ``size`` bytes from a string-to-key specifier; returns the key and the specifier length."""
+    kind, algo = spec[0], spec[1]
+    if algo not in HASHES:
+        raise OpenPgpError(f"unsupported S2K hash {algo}")
+    salt, count, used = b"", 0, 2
+    if kind in (1, 3):
+        salt, used = spec[2:10], 10
+    if kind == 3:
+        c = spec[10]
+        count, used = (16 + (c & 15)) << ((c >> 4) + 6), 11
+    elif kind not in (0, 1):
+        raise OpenPgpError(f"unsupported S2K type {kind}")
+    material = salt + passphrase
+    key = b""
+    preload = 0
+    while len(key) < size:
+        h = hashlib.new(HASHES[algo])
+        h.update(b"\x00" * preload)
+        if kind == 3 and material:
+            # Hash ``count`` octets of repeated salt and passphrase, in bounded chunks.
+            total = max(count, len(material))
+            chunk = material * max(1, (1 << 16) // len(material))
+            while total >= len(chunk):
+                h.update(chunk)
+                total -= len(chunk)
+            h.update(chunk[:total])
+        else:
+            h.update(material)
+        key += h.digest()
+        preload += 1
+    return key[:size], used
+
+
+@dataclass
+class RsaKey:
+    key_id: bytes
+    n: int
+    d: int
+
+
+def _public_part(body: bytes) -> tuple[bytes, int, int, int] | None:
+    if body[0] != 4 or body[5] not in (1, 2):
+        return None
+    n, pos = _mpi(body, 6)
+    e, pos = _mpi(body, pos)
+    fingerprint = hashlib.sha1(b"\x99" + pos.to_bytes(2, "big") + body[:pos]).digest()
+    return fingerprint[-8:], n, e, pos
+
+
+def unlock_key(body: bytes, passphrase: bytes) -> RsaKey:
+    """The RSA secret key of a secret key or subkey packet body."""
+    public = _public_part(body)
+    if public is None:
+        raise OpenPgpError("only version 4 RSA keys are supported")
+    key_id, n, _e, pos = public
+    usage = body[pos]
+    pos += 1
+    if usage == 0:
+        secret, check = body[pos:], "sum"
+    else:
+        if usage not in (254, 255):
+            raise OpenPgpError("legacy secret key protection is not supported")
+        algo = body[pos]
+        if algo not in AES_KEY_SIZES:
+            raise OpenPgpError(f"unsupported cipher {algo}")
+        key, used = s2k_key(body[pos + 1 :], passphrase, AES_KEY_SIZES[algo])
+        pos += 1 + used
+        iv = body[pos : pos + BLOCK]
+        secret = aes_cfb(key, iv, body[pos + BLOCK :])
+        check = "sha1" if usage == 254 else "sum"
+    if check == "sha1":
+        material, digest = secret[:-20], secret[-20:]
+        if hashlib.sha1(material).digest() != digest:
+            raise OpenPgpError("wrong passphrase")
+    else:
+        material, total = secret[:-2], int.from_bytes(secret[-2:], "big")
+        if sum(material) & 0xFFFF != total:
+            raise OpenPgpError("wrong passphrase")
+    d, _ = _mpi(material, 0)
+    return RsaKey(key_id, n, d)
+
+
+def read_key_ring(ring: bytes, passphrase: str) -> dict[bytes, RsaKey]:
+    """Unlock every RSA secret key and subkey of a (binary or armored) key ring."""
+    keys = {}
+    for tag, body in packets(dearmor(ring)):
+        if tag in (5, 7) and _public_part(body) is not None:
+            key = unlock_key(body, passphrase.encode("utf-8"))
+            keys[key.key_id] = key
+    if not keys:
+        raise OpenPgpError("no RSA secret key in the key ring")
+    return keys
+
+
+def _session_key(body: bytes, keys: dict[bytes, RsaKey]) -> tuple[int, bytes] | None:
+    if body[0] != 3:
+        raise OpenPgpError("unsupported session key packet version")
+    key_id, algo = body[1:9], body[9]
+    key = keys.get(key_id)
+    if key is None or algo not in (1, 2):
+        return None
+    c, _ = _mpi(body, 10)
+    m = pow(c, key.d, key.n).to_bytes((key.n.bit_length() + 7) // 8, "big")
+    if m[0:2] != b"\x00\x02" or b"\x00" not in m[2:]:
+        raise OpenPgpError("session key decryption failed")
+    payload = m[m.index(b"\x00", 2) + 1 :]
+    sym, session, checksum = payload[0], payload[1:-2], int.from_bytes(payload[-2:], "big")
+    if sum(session) & 0xFFFF != checksum or AES_KEY_SIZES.get(sym) != len(session):
+        raise OpenPgpError("session key decryption failed")
+    return sym, session
+
+
+def _decrypt_data(tag: int, body: bytes, session: bytes) -> bytes:
+    if tag == 18:
+        if body[0] != 1:
+            raise OpenPgpError("unsupported integrity-protected data version")
+        plain = aes_cfb(session, b"\x00" * BLOCK, body[1:])
+        if len(plain) < BLOCK + 2 + 22 or plain[BLOCK - 2 : BLOCK] != plain[BLOCK : BLOCK + 2]:
+            raise OpenPgpError("session key does not fit the data")
+        if plain[-22:-20] != b"\xd3\x14" or hashlib.sha1(plain[:-20]).digest() != plain[-20:]:
+            raise OpenPgpError("integrity check failed: the message was altered")
+        return plain[BLOCK + 2 : -22]
+    # Legacy encrypted data: OpenPGP CFB with a resynchronisation after the prefix.
+    prefix = aes_cfb(session, b"\x00" * BLOCK, body[: BLOCK + 2])
+    if prefix[BLOCK - 2 : BLOCK] != prefix[BLOCK : BLOCK + 2]:
+        raise OpenPgpError("session key does not fit the data")
+    return aes_cfb(session, body[2 : BLOCK + 2], body[BLOCK + 2 :])
+
+
+def _literal(inner: list[tuple[int, bytes]], depth: int = 0) -> bytes:
+    for tag, body in inner:
+        if tag in (4, 2, 10):
+            continue
+        if tag == 8 and depth == 0:
+            algo, data = body[0], body[1:]
+            if algo == 0:
+                plain = data
+            elif algo == 1:
+                plain = zlib.decompress(data, -15)
+            elif algo == 2:
+                plain = zlib.decompress(data)
+            elif algo == 3:
+                plain = bz2.decompress(data)
+            else:
+                raise OpenPgpError(f"unsupported compression {algo}")
+            return _literal(packets(plain), depth + 1)
+        if tag == 11:
+            name_len = body[1]
+            return body[2 + name_len + 4 :]
+        raise OpenPgpError(f"expected literal data, found packet type {tag}")
+    raise OpenPgpError("no literal data in the message")
+
+
+def decrypt_message(message: bytes, keys: dict[bytes, RsaKey]) -> bytes:
+    """Plaintext of one encrypted message, for the first recipient in ``keys``."""
+    session = None
+    for tag, body in packets(dearmor(message)):
+        if tag == 10:
+            continue
+        if tag == 1:
+            if session is None:
+                session = _session_key(body, keys)
+            continue
+        if tag in (9, 18):
+            if session is None:
+                raise OpenPgpError("no recipient key in the key ring")
+            return _literal(packets(_decrypt_data(tag, body, session[1])))
+        raise OpenPgpError(f"unexpected packet type {tag}")
+    raise OpenPgpError("no encrypted data in the message")
