@@ -21,10 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventsmith.operators.deliveries import csv_events, csv_rejects
 from eventsmith.operators.network import EVENT_COLUMNS, enrich_events
 from eventsmith.operators.web_events import WEB_EVENT_COLUMNS, line_rejects, normalizer_for, web_events
 from eventsmith.session import require_utc, require_zone
 
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 NETWORK_EVENT_SCHEMA = (
     "event_id BIGINT, reason_code INT, cell_id INT, event_time BIGINT, user_id_seq BIGINT, "
     "subscriber STRING, srnti INT, technology STRING, time_zone STRING"
@@ -303,3 +306,40 @@ def start_network_enrich(
     enriched = enrich_events(events, reasons, cells)
     writer = enriched.writeStream.format("parquet").option("path", output_path).outputMode("append")
     return _start(writer, checkpoint, trigger_seconds, available_now)
+
+
+def start_drop_folder_ingest(
+    spark: SparkSession,
+    folder: str,
+    output_path: str,
+    rejects_path: str,
+    checkpoint: str,
+    suffix: str = ".csv.gz",
+    available_now: bool = True,
+    trigger_seconds: int = 30,
+) -> StreamingQuery:
+    """One pass over a delivery folder: every new ``*<suffix>`` file becomes web events.
+
+    Only files directly in ``folder`` are read (no subfolders), and only names
+    ending in ``suffix``, case-sensitively. By default the query reads what
+    is there and stops; a rerun on the same checkpoint reads only files it
+    has not read. Events and set-aside records of each micro-batch are
+    written to folders ``batch_id=<n>``, overwritten if a batch is replayed.
+    """
+    require_utc(spark)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", f"*{suffix}")
+        .option("recursiveFileLookup", "false")
+        .load(folder)
+        .select(F.col("path").alias("file_path"), "content")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.filter(F.col("file_path").endswith(suffix))
+        csv_events(batch).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        csv_rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+
+    writer = files.writeStream.foreachBatch(write)
+    return _start(writer, checkpoint, trigger_seconds, available_now)
