@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from eventsmith.operators.web_events import web_events
 from eventsmith.plans import network, web
+from eventsmith.tables import WEB_LINES, load
 
 
 @pytest.fixture(scope="module")
@@ -17,12 +19,18 @@ def plan(df):
 
 
 def test_feed_events_run_in_one_stage_without_python(spark, root):
-    text = plan(web.events_of(spark, root))
+    text = plan(web_events(load(spark, root, WEB_LINES)))
     assert "Exchange" not in text
     assert "Python" not in text and "ArrowEval" not in text
     assert "FileScan parquet [value#" in text
 
 
+def test_feed_spreading_is_round_robin_only(spark, root):
+    text = plan(web.events_of(spark, root))
+    exchanges = [line for line in text.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
+
+
 def test_enrichment_broadcasts_both_lookups_and_pushes_filters(spark, root):
     text = plan(network.enriched(spark, root))
     assert text.count("BroadcastHashJoin") == 2
