@@ -8,7 +8,7 @@ events with the same typing rules as the line feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsmith.functions.scalars import split_fields, try_parse_int
@@ -58,6 +58,14 @@ def visit_counts(visits: DataFrame) -> DataFrame:
 INVENTORY_COLUMNS = ["user", "host", "operator", "data_source", "file_path", "size", "mtime", "status", "rows"]
 
 
+def listed_directly() -> Column:
+    """True for an entry lying directly in its delivery folder, with a name not ending in a dot."""
+    prefix = F.concat(F.col("data_source"), F.lit("/"))
+    name = F.substring(F.col("file_path"), F.length(prefix) + 1, 1 << 30)
+    direct = F.col("file_path").startswith(prefix) & ~name.contains("/") & (F.length(name) > 0)
+    return direct & ~F.col("file_path").endswith(".")
+
+
 def folder_inventory(entries: DataFrame) -> DataFrame:
     """Files lying directly in their delivery folder, as the reader lists them.
 
@@ -65,10 +73,7 @@ def folder_inventory(entries: DataFrame) -> DataFrame:
     modified_at, content``. Files in subfolders and names ending in a dot are
     left out; every listed file has status ``New`` and 0 rows.
     """
-    prefix = F.concat(F.col("data_source"), F.lit("/"))
-    name = F.substring(F.col("file_path"), F.length(prefix) + 1, 1 << 30)
-    direct = F.col("file_path").startswith(prefix) & ~name.contains("/") & (F.length(name) > 0)
-    return entries.filter(direct & ~F.col("file_path").endswith(".")).select(
+    return entries.filter(listed_directly()).select(
         F.col("login").alias("user"),
         "host",
         "operator",
@@ -82,9 +87,12 @@ def folder_inventory(entries: DataFrame) -> DataFrame:
 
 
 def ingestible(entries: DataFrame, suffix: str = ".csv.gz") -> DataFrame:
-    """Listed entries whose name ends in ``suffix`` (case matters), with content."""
-    listed = folder_inventory(entries).select("file_path")
-    return entries.join(listed, "file_path", "left_semi").filter(F.col("file_path").endswith(suffix))
+    """Listed entries whose name ends in ``suffix`` (case matters), with content.
+
+    A filter on the listing rule, not a join with the inventory, so file
+    contents are never shuffled.
+    """
+    return entries.filter(listed_directly() & F.col("file_path").endswith(suffix))
 
 
 def _typed_records(records: DataFrame) -> DataFrame:
@@ -118,23 +126,19 @@ def csv_rejects(files: DataFrame) -> DataFrame:
 
 
 def csv_layouts(files: DataFrame) -> DataFrame:
-    """Per file: header, layout, data records and records not ingested."""
+    """Per file: header, layout, data records and records not ingested.
+
+    One aggregation over the parsed records, so each file is decoded once.
+    """
     records = header_csv_records(files.select(F.col("file_path").alias("path"), "content"))
-    typed = _typed_records(records)
-    per_file = records.filter(F.col("record_no") == 0).select(F.col("path").alias("file_path"), "header", "layout")
-    counts = typed.groupBy(F.col("path").alias("file_path")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("bigint").alias("rejected"),
-    )
-    return (
-        per_file.join(counts, "file_path", "left")
-        .select(
-            "file_path",
-            "header",
-            "layout",
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-        )
+    ints_ok = try_parse_int("WINDOW_SIZE").isNotNull() & try_parse_int("CLICKS").isNotNull()
+    is_data = F.col("record_no") >= 1
+    rejected = is_data & ((F.col("layout") == "missing_columns") | ~ints_ok)
+    return records.groupBy(F.col("path").alias("file_path")).agg(
+        F.max("header").alias("header"),
+        F.max("layout").alias("layout"),
+        F.sum(F.when(is_data, 1).otherwise(0)).cast("bigint").alias("records"),
+        F.sum(F.when(rejected, 1).otherwise(0)).cast("bigint").alias("rejected"),
     )
 
 

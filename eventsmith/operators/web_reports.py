@@ -173,10 +173,12 @@ def late_lines(events_with_landing: DataFrame, late_after_s: int = 3600) -> Data
 
     Input is web events carrying ``file_name`` and ``landed_at``.
     """
-    lateness = F.unix_timestamp("landed_at") - F.col("time_stamp").cast("bigint")
+    # Landing times may be wall-clock timestamps; in a UTC session they name the same instant.
+    landed = F.col("landed_at").cast("timestamp")
+    lateness = F.unix_timestamp(landed) - F.col("time_stamp").cast("bigint")
     return (
         _timed(events_with_landing)
-        .select("file_name", "landed_at", lateness.alias("lateness"))
+        .select("file_name", landed.alias("landed_at"), lateness.alias("lateness"))
         .groupBy("file_name")
         .agg(
             F.max("landed_at").alias("landed_at"),

@@ -204,3 +204,57 @@ def test_events_local_day(spark, data_root):
         expected[(zone, instant.astimezone(tz).date() if tz else None)] += 1
     got = {(r[0], r[1]): r[2] for r in network_jobs.events_local_day(spark, root).collect()}
     assert got == dict(expected)
+
+
+def test_drop_folder_ingest_and_layouts(spark, data_root):
+    import csv
+    import gzip
+    import io
+    import re
+
+    from eventsmith.plans import deliveries as jobs
+
+    root = os.path.join(data_root, "sf0.01")
+    names = ["SITE_ID", "USER_ID", "URL", "TIMESTAMP", "WINDOW_SIZE", "USER_AGENT", "LANGUAGE", "IPADDRESS",
+             "TOOL_BEHAV_DATA", "CLICKS"]
+
+    def as_int(text):
+        if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+            return None
+        value = int(text)
+        return value if -(2**31) <= value < 2**31 else None
+
+    expected_rows, expected_layouts = Counter(), {}
+    for r in spark.read.parquet(f"{root}/drop_files.parquet").collect():
+        path, source = r["file_path"], r["data_source"]
+        rest = path[len(source) + 1:] if path.startswith(source + "/") else None
+        if not rest or "/" in rest or path.endswith(".") or not path.endswith(".csv.gz"):
+            continue
+        records = [rec for rec in csv.reader(io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(r["content"])),
+                                                            encoding="utf-8", newline="")) if rec]
+        header, data = records[0], records[1:]
+        if any(n not in header for n in names):
+            layout = "missing_columns"
+        elif any(h not in names for h in header):
+            layout = "extra_columns"
+        else:
+            layout = "standard" if header == names else "reordered"
+        rejected = 0
+        for rec in data:
+            if layout == "missing_columns":
+                rejected += 1
+                continue
+            value = {n: rec[header.index(n)] for n in names}
+            ws, ck = as_int(value["WINDOW_SIZE"]), as_int(value["CLICKS"])
+            if ws is None or ck is None:
+                rejected += 1
+                continue
+            expected_rows[(path, value["SITE_ID"], value["USER_ID"], value["URL"], ws, ck)] += 1
+        expected_layouts[path] = (",".join(header), layout, len(data), rejected)
+    got = Counter(
+        (r["file_path"], r["site_id"], r["user_id"], r["url"], r["window_size"], r["clicks"])
+        for r in jobs.drop_folder_ingest(spark, root).collect()
+    )
+    assert got == expected_rows
+    layouts = {r[0]: tuple(r[1:]) for r in jobs.drop_file_layouts(spark, root).collect()}
+    assert layouts == expected_layouts
