@@ -269,3 +269,18 @@ SELECT call_id, count(DISTINCT event_id) AS events, min(event_time) AS first_tim
        count(DISTINCT cell_id) AS cells
 FROM c GROUP BY call_id
 """
+
+CELL_GEO_BINS_SQL = (
+    "WITH cells AS ("
+    + CELL_DIMENSION_SQL
+    + """), b AS (
+  SELECT cell_id, latitude, longitude,
+         CAST(trunc(CASE WHEN isnan(latitude) THEN 0.0 ELSE latitude END * 100.0) AS BIGINT) AS lat_bin,
+         CAST(trunc(CASE WHEN isnan(longitude) THEN 0.0 ELSE longitude END * 100.0) AS BIGINT) AS lng_bin
+  FROM cells
+), p AS (SELECT *, (((lat_bin * 65536 + (lng_bin & 65535)) % 4294967296) + 4294967296) % 4294967296 AS u FROM b)
+SELECT cell_id, latitude, longitude,
+       CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER) AS geo_cell
+FROM p
+"""
+)

@@ -332,3 +332,34 @@ SELECT file_name, max(landed_at) AS landed_at, count(*) AS accepted,
        CAST(max(CAST(epoch(landed_at) AS BIGINT) - time_stamp) AS BIGINT) AS max_lateness_s
 FROM {_EVENT_ROWS} WHERE time_stamp IS NOT NULL GROUP BY file_name
 """
+
+_SESSION_EVENTS_SQL = f"""
+WITH e AS (
+  SELECT site_id, user_id, time_stamp, url, clicks FROM {_EVENT_ROWS}
+  WHERE user_id <> '' AND time_stamp IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN CAST(time_stamp AS BIGINT) - lag(time_stamp) OVER w <= 1800 THEN 0 ELSE 1 END AS new_session,
+         lag(url) OVER w AS prev_url
+  FROM e WINDOW w AS (PARTITION BY site_id, user_id ORDER BY time_stamp, url COLLATE "binary")
+)
+SELECT *, sum(new_session) OVER (PARTITION BY site_id, user_id ORDER BY time_stamp, url COLLATE "binary"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+FROM g
+"""
+
+SESSION_SUMMARY_PER_SITE_SQL = f"""
+WITH s AS (
+  SELECT site_id, user_id, session, min(time_stamp) AS session_start, max(time_stamp) AS session_end,
+         count(*) AS events
+  FROM ({_SESSION_EVENTS_SQL}) GROUP BY site_id, user_id, session
+)
+SELECT site_id, count(*) AS sessions, avg(events) AS avg_events,
+       avg(CAST(session_end AS DOUBLE) - session_start) AS avg_duration_s,
+       avg(CASE WHEN events = 1 THEN 1.0 ELSE 0.0 END) AS bounce_rate
+FROM s GROUP BY site_id
+"""
+
+PAGE_TRANSITIONS_SQL = f"""
+SELECT site_id, prev_url AS from_url, url AS to_url, count(*) AS transitions
+FROM ({_SESSION_EVENTS_SQL}) WHERE new_session = 0 GROUP BY ALL
+"""

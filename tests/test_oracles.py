@@ -43,6 +43,9 @@ CASES = [
     (network.duplicate_lookup_keys, network.DUPLICATE_LOOKUP_KEYS_SQL),
     (network.cell_composite_ids, network.CELL_COMPOSITE_IDS_SQL),
     (network.call_summaries, network.CALL_SUMMARIES_SQL),
+    (web.session_summary_per_site, web.SESSION_SUMMARY_PER_SITE_SQL),
+    (web.page_transitions, web.PAGE_TRANSITIONS_SQL),
+    (network.cell_geo_bins, network.CELL_GEO_BINS_SQL),
 ]
 
 
