@@ -222,3 +222,60 @@ def header_csv_records(files: DataFrame) -> DataFrame:
 def data_records(records: DataFrame) -> DataFrame:
     """Data records only (no header rows, no file status rows)."""
     return records.filter(F.col("record_no") >= 1)
+
+
+def list_folder(
+    spark: SparkSession, folder: str, operator: str, data_source: str, host: str, user: str
+) -> DataFrame:
+    """A delivery folder as inventory rows, reading file metadata only.
+
+    Lists files directly in ``folder`` (Spark's listing already leaves out
+    directories and names starting with ``_`` or ``.``), drops names ending
+    in a dot, and adds the delivery's origin, status ``New`` and 0 rows.
+    Only ``path``, ``length`` and ``modificationTime`` are selected, so no
+    file content is read.
+    """
+    files = scan_files(spark, folder).select("path", "length", "modificationTime")
+    return files.filter(~F.col("path").endswith(".")).select(
+        F.lit(user).alias("user"),
+        F.lit(host).alias("host"),
+        F.lit(operator).alias("operator"),
+        F.lit(data_source).alias("data_source"),
+        F.col("path").alias("file_path"),
+        F.col("length").cast("bigint").alias("size"),
+        F.unix_timestamp("modificationTime").cast("int").alias("mtime"),
+        F.lit("New").alias("status"),
+        F.lit(0).alias("rows"),
+    )
+
+
+def files_to_rows(files: DataFrame, parse, schema: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Turn each file into any number of rows with a caller's parser.
+
+    ``parse(path, content)`` returns an iterable of tuples matching
+    ``schema`` (without the leading ``path`` column, which is added). Files
+    are parsed on executors and rows are handed back in batches of at most
+    ``batch_rows``, so a large file never becomes one huge batch.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    full = files.sparkSession.createDataFrame([], f"path STRING, {schema}").schema
+    arrow_schema = to_arrow_schema(full)
+    names = full.fieldNames()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffer: list[tuple] = []
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            for i, path in enumerate(paths):
+                for row in parse(path, contents[i].as_py() or b""):
+                    buffer.append((path, *row))
+                    if len(buffer) >= batch_rows:
+                        yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in buffer], schema=arrow_schema)
+                        buffer = []
+        if buffer:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in buffer], schema=arrow_schema)
+
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(run, f"path STRING, {schema}")

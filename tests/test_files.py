@@ -65,3 +65,32 @@ def test_inventory(spark):
     row = inv["feed/a.csv.gz"]
     assert (row["user"], row["size"], row["status"], row["rows"], row["mtime"]) == ("login", 3, "New", 0, 1709294400)
     assert [r["file_path"] for r in deliveries.ingestible(df).collect()] == ["feed/a.csv.gz"]
+
+
+def test_files_to_rows_with_a_callers_parser(spark):
+    from eventsmith.sources.files import files_to_rows
+
+    def parse(path, content):
+        # Made-up file format for the test: one word per line, with its position.
+        for n, word in enumerate(content.decode().split(), start=1):
+            yield n, word
+
+    df = files(spark, [("a", bytearray(b"x y\nz")), ("b", bytearray(b""))])
+    rows = sorted(tuple(r) for r in files_to_rows(df, parse, "n INT, word STRING", batch_rows=2).collect())
+    assert rows == [("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z")]
+
+
+def test_list_folder_reads_metadata_only(spark, scratch):
+    import os
+
+    from eventsmith.sources.files import list_folder
+
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(os.path.join(folder, "sub"))
+    for name in ("a.csv.gz", "notes.", ".hidden.csv.gz.part", "sub/d.csv.gz"):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"abc")
+    df = list_folder(spark, folder, "op", "feed", "host.example", "login")
+    names = sorted(os.path.basename(r["file_path"]) for r in df.collect())
+    assert names == ["a.csv.gz"]
+    assert "content" not in df._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1].split("\n")[0]
