@@ -38,7 +38,8 @@ def heavy_hitter_urls(events: DataFrame, share: float = 0.0075) -> DataFrame:
     reported and the 0.5% that must not.
     """
     counts = events.groupBy("url").agg(F.count(F.lit(1)).alias("events_approx"))
-    total = events.select(F.count(F.lit(1))).scalar()
+    # The total from the grouped counts, so the subquery reuses their shuffle.
+    total = counts.select(F.sum("events_approx")).scalar()
     return counts.filter(F.col("events_approx") >= total * F.lit(share))
 
 

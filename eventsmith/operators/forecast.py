@@ -3,14 +3,14 @@
 The forecast for each hour of the next day is the mean event count of the
 same UTC hour over the last ``history_days`` days, days without events
 counting as zero: a seasonal-mean model that captures the daily cycle of
-each site. Everything is one aggregation over (site, day, hour) counts.
+each site. Everything runs over the (site, day, hour) counts in one pass.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,20 +25,25 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 def forecast_next_day(events: DataFrame, history_days: int = 7, as_of: dt.date | None = None) -> DataFrame:
-    """``site_id, forecast_hour, events_forecast`` for the 24 hours after ``as_of``.
+    """``site_id, forecast_hour, events_forecast`` for the 24 hours after the as-of day.
 
-    ``as_of`` defaults to the last day with events; only days up to and
-    including it are used, so a past day can be held out and compared.
+    The as-of day is ``as_of`` for every site when given, so a past day can
+    be held out and compared; otherwise it is each site's last day with
+    events, found by a window over that site's (day, hour) counts, which
+    are bounded by the length of the history.
     """
     counts = hourly_counts(events)
-    last = F.lit(as_of) if as_of is not None else counts.select(F.max("day")).scalar()
-    first = F.date_sub(last, history_days - 1)
-    recent = counts.filter((F.col("day") >= first) & (F.col("day") <= last))
-    sites = recent.select("site_id").distinct()
-    per_hour = recent.groupBy("site_id", "hour_of_day").agg(F.sum("events").alias("total"))
-    grid = sites.select("site_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
-    start = F.to_timestamp(F.date_add(last, 1))
-    return grid.join(per_hour, ["site_id", "hour_of_day"], "left").select(
+    if as_of is not None:
+        counts = counts.withColumn("as_of", F.lit(as_of))
+    else:
+        counts = counts.withColumn("as_of", F.max("day").over(Window.partitionBy("site_id")))
+    first = F.date_sub(F.col("as_of"), history_days - 1)
+    recent = counts.filter((F.col("day") >= first) & (F.col("day") <= F.col("as_of")))
+    per_hour = recent.groupBy("site_id", "as_of", "hour_of_day").agg(F.sum("events").alias("total"))
+    sites = recent.select("site_id", "as_of").distinct()
+    grid = sites.select("site_id", "as_of", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    start = F.to_timestamp(F.date_add(F.col("as_of"), 1))
+    return grid.join(per_hour, ["site_id", "as_of", "hour_of_day"], "left").select(
         "site_id",
         (start + F.make_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
         (F.coalesce(F.col("total"), F.lit(0)) / F.lit(float(history_days))).alias("events_forecast"),
