@@ -82,3 +82,26 @@ def drop_folder_rejects(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.csv_rejects(deliveries.ingestible(_drop_entries(spark, root))).filter(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return. Tests compare each job with it.
+DROP_FOLDER_INVENTORY_SQL = """
+SELECT login AS "user", host, operator, data_source, file_path, CAST(octet_length(content) AS BIGINT) AS size,
+       CAST(epoch(modified_at) AS INTEGER) AS mtime, 'New' AS status, 0 AS "rows"
+FROM drop_files
+WHERE starts_with(file_path, data_source || '/')
+  AND length(file_path) > length(data_source) + 1
+  AND strpos(substr(file_path, length(data_source) + 2), '/') = 0
+  AND NOT ends_with(file_path, '.')
+"""
+
+DROP_FOLDER_DAILY_VOLUME_SQL = (
+    "WITH inv AS ("
+    + DROP_FOLDER_INVENTORY_SQL
+    + """)
+SELECT operator, data_source, CAST(make_timestamp(CAST(mtime AS BIGINT) * 1000000) AS DATE) AS day,
+       count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes
+FROM inv GROUP BY ALL
+"""
+)

@@ -284,3 +284,18 @@ SELECT cell_id, latitude, longitude,
 FROM p
 """
 )
+
+CELL_REFERENCE_REJECTS_SQL = r"""
+WITH c AS (
+  SELECT cellId, rncId,
+    CASE WHEN regexp_full_match(cellId, '[+-]?[0-9]+') THEN TRY_CAST(cellId AS INTEGER) END AS cell_id,
+    CASE WHEN regexp_full_match(trueServingCoverageArea.longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
+         THEN TRY_CAST(trueServingCoverageArea.longitude AS DOUBLE) END AS longitude,
+    CASE WHEN regexp_full_match(trueServingCoverageArea.latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN')
+         THEN TRY_CAST(trueServingCoverageArea.latitude AS DOUBLE) END AS latitude
+  FROM cell_sites
+)
+SELECT cellId, rncId,
+       CASE WHEN cell_id IS NULL THEN 'bad_id' WHEN latitude IS NULL THEN 'no_latitude' ELSE 'no_longitude' END AS reason
+FROM c WHERE cell_id IS NULL OR latitude IS NULL OR longitude IS NULL
+"""

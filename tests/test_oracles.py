@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from eventsmith.plans import network, web
+from eventsmith.plans import deliveries, network, web
 
 CASES = [
     (web.web_feed_batch_etl, web.WEB_FEED_BATCH_ETL_SQL),
@@ -46,6 +46,9 @@ CASES = [
     (web.session_summary_per_site, web.SESSION_SUMMARY_PER_SITE_SQL),
     (web.page_transitions, web.PAGE_TRANSITIONS_SQL),
     (network.cell_geo_bins, network.CELL_GEO_BINS_SQL),
+    (network.cell_reference_rejects, network.CELL_REFERENCE_REJECTS_SQL),
+    (deliveries.drop_folder_inventory, deliveries.DROP_FOLDER_INVENTORY_SQL),
+    (deliveries.drop_folder_daily_volume, deliveries.DROP_FOLDER_DAILY_VOLUME_SQL),
 ]
 
 
