@@ -55,8 +55,6 @@ def visit_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-INVENTORY_COLUMNS = ["user", "host", "operator", "data_source", "file_path", "size", "mtime", "status", "rows"]
-
 
 def listed_directly() -> Column:
     """True for an entry lying directly in its delivery folder, with a name not ending in a dot."""

@@ -28,8 +28,6 @@ BATCH_ROWS = 8192
 
 LINES_SCHEMA = "path STRING, line_no INT, line STRING, status STRING"
 
-FILE_COLUMNS = ["path", "modificationTime", "length", "content"]
-
 
 def scan_files(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = False) -> DataFrame:
     """One row per file of ``folder``: ``path, modificationTime, length, content``.
