@@ -229,14 +229,15 @@ def unknown_cell_events(events: DataFrame, cells: DataFrame) -> DataFrame:
     return null_cell.unionByName(unknown)
 
 
-def cell_handover_pairs(enriched: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+def cell_handover_pairs(enriched: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
     """Moves between serving cells from consecutive located events of a subscriber.
 
     Events are ordered per subscriber by time, id and cell. The order is
-    evaluated per (subscriber, day) so that a very active subscriber is
-    spread over many tasks; each day's first event is then paired with the
-    previous active day's last event through a per-day summary, which is
-    small. No task ever holds all events of one subscriber.
+    evaluated per (subscriber, ten-minute bucket) so that a very active
+    subscriber is spread over many tasks; each bucket's first event is then
+    paired with the previous active bucket's last event through a
+    per-bucket summary, which is bounded by time. No task ever holds all
+    events of one subscriber.
     """
     tuples = enriched.select("user_id_seq", "event_time", "event_id", "cell_id").distinct()
     bucket = F.floor(F.col("event_time") / F.lit(bucket_ms))

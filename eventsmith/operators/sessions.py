@@ -11,6 +11,9 @@ then stitched per user in a second, much smaller ordered pass, since a
 fragment can only continue the session of the fragment just before it. A
 user has at most one fragment per bucket plus one per session, so the
 stitching pass is bounded by the time span, not by the number of events.
+The bucket width trades one against the other: the default of ten minutes
+keeps even a user with a third of all events to small ordered tasks, while
+a month of history gives at most about 4,500 fragments per user.
 """
 
 from __future__ import annotations
@@ -58,7 +61,7 @@ def _fragments(events: DataFrame, gap: int, bucket_seconds: int) -> tuple[DataFr
     return marked, stitched
 
 
-def sessionize(events: DataFrame, gap: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+def sessionize(events: DataFrame, gap: int = 1800, bucket_seconds: int = 600) -> DataFrame:
     """One row per session: site_id, user_id, session_start, session_end, events, clicks."""
     _, stitched = _fragments(sessionizable(events), gap, bucket_seconds)
     return stitched.groupBy(*USER_KEY, "session").agg(
@@ -69,7 +72,7 @@ def sessionize(events: DataFrame, gap: int = 1800, bucket_seconds: int = 3600) -
     ).drop("session")
 
 
-def session_transitions(events: DataFrame, gap: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+def session_transitions(events: DataFrame, gap: int = 1800, bucket_seconds: int = 600) -> DataFrame:
     """URL moves between consecutive events of a session, counted per site.
 
     Within a session events are ordered by time, then URL. Moves inside a
