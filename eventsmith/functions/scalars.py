@@ -61,9 +61,14 @@ def split_fields(c: Column | str, sep: str = ",") -> Column:
 
 
 def field_count(c: Column | str, sep: str = ",") -> Column:
-    """Number of fields ``split_fields`` gives, counted without building the array."""
-    trimmed = drop_trailing_separators(c, sep)
-    return F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit(""))) + F.lit(1)
+    """Number of fields ``split_fields`` gives, counted without building the array.
+
+    Separators left once trailing ones are dropped, plus one: the length
+    without trailing separators minus the length without any separator.
+    """
+    text = _col(c)
+    without_any = F.length(F.replace(text, F.lit(sep), F.lit("")))
+    return F.length(drop_trailing_separators(text, sep)) - without_any + F.lit(1)
 
 
 def nth_field(c: Column | str, n: int, sep: str = ",") -> Column:
@@ -82,9 +87,12 @@ def is_int_text(c: Column | str) -> Column:
 
 
 def try_parse_int(c: Column | str) -> Column:
-    """ASCII integer text in 32-bit range to INT; anything else gives null."""
-    text = _col(c)
-    return F.when(is_int_text(text), text.try_cast("int"))
+    """ASCII integer text in 32-bit range to INT; anything else gives null.
+
+    The text is referenced once: the whole-string match is extracted (empty
+    when there is none) and cast, so an expensive argument is evaluated once.
+    """
+    return F.regexp_extract(_col(c), INT_TEXT, 0).try_cast("int")
 
 
 def parse_int(c: Column | str, what: str = "integer field") -> Column:
@@ -98,8 +106,7 @@ def parse_int(c: Column | str, what: str = "integer field") -> Column:
 
 def try_parse_number(c: Column | str) -> Column:
     """Decimal number text (or NaN) to DOUBLE; anything else gives null."""
-    text = _col(c)
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+    return F.regexp_extract(_col(c), NUMBER_TEXT, 0).try_cast("double")
 
 
 def local_to_epoch(c: Column | str, tz: str) -> Column:
@@ -111,8 +118,7 @@ def local_to_epoch(c: Column | str, tz: str) -> Column:
     gap moves forward; an ambiguous time takes the earlier instant. Other
     text gives null. Requires the session time zone to be UTC.
     """
-    text = _col(c)
-    instant = F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp"))
+    instant = F.regexp_extract(_col(c), TIME_TEXT, 0).try_cast("timestamp")
     return wrap32(F.unix_timestamp(F.to_utc_timestamp(instant, tz)))
 
 

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from eventsmith.functions.scalars import (
     field_count,
     local_to_epoch,
-    nth_field,
     split_fields,
     trim_field,
     try_parse_int,
@@ -83,7 +82,9 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value)
     bad_int = F.lit(False)
     for name in INT_FIELDS:
-        raw = trim_field(nth_field(text, RAW_FIELDS.index(name) + 1))
+        # Checked only on lines with exactly ten fields, whose first ten fields
+        # are the same with or without trailing separators.
+        raw = trim_field(F.split_part(text, F.lit(","), F.lit(RAW_FIELDS.index(name) + 1)))
         bad_int = bad_int | try_parse_int(raw).isNull()
     reason = (
         F.when(F.length(text) == 0, F.lit("empty"))
