@@ -40,37 +40,54 @@ class _Rounds:
         return kept
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of the undirected edges ``(a, b)`` with the least node it can reach.
+
+    Returns ``(node, component)``. Nodes may be of any sortable type; edges
+    with a null end are ignored, and a node that occurs only in an edge to
+    itself is its own component. Each round first hooks the larger neighbours
+    of every node to its least neighbour, then the smaller ones (large-star and
+    small-star). That shortens paths by halves, so the rounds grow with the
+    logarithm of the longest path. A hub is reduced to one minimum before the
+    shuffle, and its edges meet that minimum in an equi-join that Spark can split.
+    """
+    shared_dir(edges.sparkSession)
+    ends = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    links = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
+    alone = links.where("high = low").select(F.col("high").alias("node"), F.col("low").alias("component"))
+    links = links.where("high != low")
+    summary = F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))
+    before = links.agg(*summary).first()
+    while before[0]:
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
+        least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+        hooked = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+        hooked = hooked.distinct()
+        least = hooked.groupBy("high").agg(F.min("low").alias("least"))
+        lower = hooked.join(least, "high").where("low != least").select("low", "least")
+        links = lower.union(least.select("high", "least")).toDF("high", "low").distinct().checkpoint()
+        after = links.agg(*summary).first()
+        if after == before:
+            break
+        before = after
+    found = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component"))
+    return found.union(roots).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
 def bipartite_components(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph given as ``(node, via)`` edges.
 
-    ``node`` is a sortable key (for example a struct); ``via`` the other
-    side (for example an address). Every node is labelled with the least
-    node of its component. Labels propagate node -> via -> node until no
-    label shrinks; each round is two grouped minimums and two equi-joins,
-    with partial aggregation, so a ``via`` value shared by very many nodes
-    is reduced before the shuffle. Every node also has a private ``via`` of
-    its own, which carries its current label through the round.
+    ``node`` is a sortable key (for example a struct or a number); ``via`` the
+    other side (for example an address). Every node is labelled with the least
+    node of its component, as ``(node, label)``. All nodes of a ``via`` are
+    linked to its least one, so a ``via`` shared by very many nodes adds one
+    link for each of them.
     """
-    real = edges.select("node", F.struct(F.lit(0).alias("kind"), F.col("via").cast("string").alias("key")).alias("via"))
-    nodes = edges.select("node").distinct()
-    own = nodes.select("node", F.struct(F.lit(1).alias("kind"), F.to_json("node").alias("key")).alias("via"))
-    links = real.union(own).distinct()
-    shared_dir(edges.sparkSession)
-    links = links.checkpoint(eager=True)
-    labels = nodes.withColumn("label", F.col("node"))
-    rounds = _Rounds()
-    while True:
-        via_label = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("label"))
-        offered = links.join(via_label, "via").groupBy("node").agg(
-            F.min("label").alias("label"),
-            F.min(F.when(F.col("via.kind") == 1, F.col("label"))).alias("previous"),
-        )
-        # Labels only shrink, so a round that changes nothing is the fixpoint.
-        updated = rounds.keep(offered.withColumn("shrunk", F.col("label") < F.col("previous")))
-        changed = updated.filter(F.col("shrunk")).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
+    edges = edges.select("node", "via").distinct()
+    least = edges.groupBy("via").agg(F.min("node").alias("b"))
+    links = edges.join(least, "via").select(F.col("node").alias("a"), "b")
+    return connected_components(links).withColumnRenamed("component", "label")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
