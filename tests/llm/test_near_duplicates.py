@@ -55,7 +55,6 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
 @pytest.mark.parametrize("key_rows", [64, 0.01, 0.0001])
 def test_links_over_clustered_fingerprints(spark, monkeypatch, key_rows):
     monkeypatch.setattr(near_duplicates, "KEY_ROWS", key_rows)
-    monkeypatch.setattr(near_duplicates, "PAIR_BLOCK", 50)
     pick = random.Random(9)
     prints = {0, 2**64 - 1}
     for _ in range(12):
@@ -86,3 +85,12 @@ def test_odd_tables(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (4, "a b c d"), (4, "a b c d")], empty.schema)
     assert near_duplicate_groups(rows).where(F.col("component_id") == 4).count() == 4
     assert drop_near_duplicates(rows).count() == 4
+
+
+def test_trie_join_in_small_blocks(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIR_BLOCK", 40)
+    pick = random.Random(2)
+    values = sorted({pick.getrandbits(12) << 30 | 7 for _ in range(500)} | {pick.getrandbits(64) >> 4 for _ in range(200)})
+    found = near_duplicates._join_trie(np.array(values, np.uint64), 4, 2)
+    label = groups_of({i: value for i, value in enumerate(values)}, 2)
+    assert found.tolist() == [label[i] for i in range(len(values))]
