@@ -51,6 +51,10 @@ def approx_cell_subscribers(network_events: DataFrame, rsd: float = DISTINCT_RSD
     )
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; repeatable for a seed."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def hashed_sample(df: DataFrame, keys: list[str], fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each row with probability ``fraction``, by a hash of the columns that identify it.
+
+    The sample depends on the seed and the rows only, not on how they are partitioned.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))
+    return df.filter(chance < fraction)

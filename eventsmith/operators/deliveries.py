@@ -93,18 +93,15 @@ def ingestible(entries: DataFrame, suffix: str = ".csv.gz") -> DataFrame:
     return entries.filter(listed_directly() & F.col("file_path").endswith(suffix))
 
 
-def _typed_records(records: DataFrame) -> DataFrame:
+def _reject_reason() -> Column:
     ints_ok = try_parse_int("WINDOW_SIZE").isNotNull() & try_parse_int("CLICKS").isNotNull()
-    reason = F.when(F.col("layout") == "missing_columns", F.lit("missing_columns")).when(
-        ~ints_ok, F.lit("bad_integer")
-    )
-    return data_records(records).withColumn("reason", reason)
+    return F.when(F.col("layout") == "missing_columns", F.lit("missing_columns")).when(~ints_ok, F.lit("bad_integer"))
 
 
 def csv_events(files: DataFrame, tz: str = "UTC") -> DataFrame:
     """Web events of header CSV files: ``file_path`` and the ten normalized columns."""
-    records = _typed_records(header_csv_records(files.select(F.col("file_path").alias("path"), "content")))
-    good = records.filter(F.col("reason").isNull())
+    records = data_records(header_csv_records(files.select(F.col("file_path").alias("path"), "content")))
+    good = records.filter(_reject_reason().isNull())
     raw = good.select(
         F.col("path").alias("file_path"),
         *[
@@ -116,9 +113,14 @@ def csv_events(files: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def csv_rejects(files: DataFrame) -> DataFrame:
-    """Records set aside: whole files missing a column, records with bad integers."""
-    records = _typed_records(header_csv_records(files.select(F.col("file_path").alias("path"), "content")))
-    return records.filter(F.col("reason").isNotNull()).select(
+    """Records set aside: those of files missing a column, and those with bad integers.
+
+    A file that cannot be decompressed is one row with reason ``unreadable`` and no record number.
+    """
+    records = header_csv_records(files.select(F.col("file_path").alias("path"), "content"))
+    unreadable = records.layout == "unreadable"
+    reason = F.when(unreadable, "unreadable").otherwise(_reject_reason())
+    return records.filter(unreadable | (F.col("record_no") >= 1)).withColumn("reason", reason).filter("reason IS NOT NULL").select(
         F.col("path").alias("file_path"), "record_no", "reason"
     )
 

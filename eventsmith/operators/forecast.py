@@ -1,7 +1,7 @@
 """Next-day hourly traffic forecast per site.
 
 The forecast for each hour of the next day is the mean event count of the
-same UTC hour over the last ``history_days`` days, days without events
+same UTC hour over all days since the site's first event, days without events
 counting as zero: a seasonal-mean model that captures the daily cycle of
 each site. Everything runs over the (site, day, hour) counts in one pass.
 """
@@ -24,7 +24,7 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_day(events: DataFrame, history_days: int = 7, as_of: dt.date | None = None) -> DataFrame:
+def forecast_next_day(events: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """``site_id, forecast_hour, events_forecast`` for the 24 hours after the as-of day.
 
     The as-of day is ``as_of`` for every site when given, so a past day can
@@ -37,14 +37,13 @@ def forecast_next_day(events: DataFrame, history_days: int = 7, as_of: dt.date |
         counts = counts.withColumn("as_of", F.lit(as_of))
     else:
         counts = counts.withColumn("as_of", F.max("day").over(Window.partitionBy("site_id")))
-    first = F.date_sub(F.col("as_of"), history_days - 1)
-    recent = counts.filter((F.col("day") >= first) & (F.col("day") <= F.col("as_of")))
-    per_hour = recent.groupBy("site_id", "as_of", "hour_of_day").agg(F.sum("events").alias("total"))
-    sites = recent.select("site_id", "as_of").distinct()
-    grid = sites.select("site_id", "as_of", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    history = counts.filter(F.col("day") <= F.col("as_of"))
+    per_hour = history.groupBy("site_id", "as_of", "hour_of_day").agg(F.sum("events").alias("total"))
+    sites = history.groupBy("site_id", "as_of").agg((F.datediff("as_of", F.min("day")) + 1).alias("days"))
+    grid = sites.select("site_id", "as_of", "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
     start = F.to_timestamp(F.date_add(F.col("as_of"), 1))
     return grid.join(per_hour, ["site_id", "as_of", "hour_of_day"], "left").select(
         "site_id",
         (start + F.make_interval(hours=F.col("hour_of_day"))).alias("forecast_hour"),
-        (F.coalesce(F.col("total"), F.lit(0)) / F.lit(float(history_days))).alias("events_forecast"),
+        (F.coalesce(F.col("total"), F.lit(0)) / F.col("days")).alias("events_forecast"),
     )

@@ -99,7 +99,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
     of each rank. Every node has a zero-weight edge to itself that carries
     its previous rank and whether it has out-edges through the round.
     """
-    edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
+    shared_dir(edges.sparkSession)
+    edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w")).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     moves = edges.join(out_weight, "src").select(
         "src", "dst", (F.col("w") / F.col("out_w")).alias("p"), F.lit(False).alias("own"), F.lit(None).cast("boolean").alias("has_out")
@@ -110,7 +111,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> Data
         F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"),
         F.coalesce("has_out", F.lit(False)).alias("has_out"),
     )
-    shared_dir(edges.sparkSession)
     links = moves.union(own).checkpoint(eager=True)
     n = links.filter(F.col("own")).count()
     if n == 0:

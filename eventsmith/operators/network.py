@@ -8,9 +8,6 @@ count events count distinct ids so that a copy never counts twice.
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +18,6 @@ from eventsmith.functions.scalars import (
     millis_to_epoch,
     technology_code,
 )
-from eventsmith.workers import ship_package
 from eventsmith.operators.lookups import CELL_COLUMNS, causes, flatten_cells, sized_broadcast
 
 EVENT_COLUMNS = [
@@ -83,57 +79,17 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).distinct()
 
 
-# Fixed-offset zone ids that the JVM accepts besides region ids.
-_OFFSET_ZONE = re.compile(r"^(Z|UTC|GMT|UT|(UTC|GMT|UT)?[+-]\d{1,2}(:?\d{2}(:?\d{2})?)?)$")
-
-
-def _mark_valid_zones(batches):
-    from zoneinfo import ZoneInfo
-
-    def valid(zone: str) -> bool:
-        if _OFFSET_ZONE.match(zone):
-            return True
-        if zone.startswith(("posix/", "right/")) or zone in ("localtime", "Factory"):
-            return False
-        try:
-            ZoneInfo(zone)
-            return True
-        except (ValueError, KeyError, OSError):
-            return False
-
-    for pdf in batches:
-        yield pd.DataFrame({"zone": pdf["zone"], "valid": [valid(z) for z in pdf["zone"]]})
-
-
 def events_per_local_day(events: DataFrame) -> DataFrame:
     """Events per canonical reporting zone and local calendar day.
 
-    Counts are first reduced per zone and 15-minute UTC slot: every zone
-    offset is a multiple of 15 minutes, so a slot lies within one local day.
-    Only the distinct zone names are checked against the zone database, in
-    a Pandas step on executors; an invalid zone gives a null date.
+    A zone that cannot end a timestamp text is not a zone id and gives a null date.
     """
-    slot_ms = 15 * 60 * 1000
-    slots = (
-        events.filter(F.col("event_time").isNotNull())
-        .select(
-            canonical_timezone("time_zone").alias("zone"),
-            F.floor(F.col("event_time") / F.lit(slot_ms)).alias("slot"),
-        )
-        .groupBy("zone", "slot")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-    ship_package(events.sparkSession)
-    zones = slots.select("zone").where(F.col("zone").isNotNull()).distinct()
-    checked = zones.mapInPandas(_mark_valid_zones, "zone STRING, valid BOOLEAN")
-    instant = F.timestamp_millis(F.col("slot") * F.lit(slot_ms))
-    local_date = F.when(F.col("valid"), F.to_date(F.from_utc_timestamp(instant, F.col("zone"))))
-    return (
-        slots.join(checked, "zone", "left")
-        .select("zone", local_date.alias("local_date"), "events")
-        .groupBy("zone", "local_date")
-        .agg(F.sum("events").cast("bigint").alias("events"))
+    zoned = events.filter(F.col("event_time").isNotNull()).select(
+        canonical_timezone("time_zone").alias("zone"), F.timestamp_millis("event_time").alias("instant")
     )
+    known = (F.trim("zone") != "") & F.concat(F.lit("2000-01-01 00:00:00 "), F.col("zone")).try_cast("timestamp").isNotNull()
+    local_date = F.when(known, F.to_date(F.from_utc_timestamp("instant", F.col("zone"))))
+    return zoned.groupBy("zone", local_date.alias("local_date")).agg(F.count(F.lit(1)).alias("events"))
 
 
 def cell_hourly_load(events: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def approx_cell_subscribers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_web_events(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return approx.bernoulli_sample(events_of(spark, root), 0.01, seed)
+    line = ["file_name", "line_no"]
+    return approx.hashed_sample(events_of(spark, root, keep=line), line, 0.01, seed).drop(*line)
 
 
 def user_ip_components(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import sys
 import zlib
 from collections.abc import Iterator
 
@@ -157,6 +158,7 @@ def _csv_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         + [(name, pa.string()) for name in CSV_FIELDS]
     )
     out: dict[str, list] = {name: [] for name in names}
+    csv.field_size_limit(sys.maxsize)
 
     def flush() -> pa.RecordBatch:
         batch = pa.RecordBatch.from_pydict(out, schema=schema)
@@ -181,7 +183,7 @@ def _csv_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not _gzip_is_complete(data):
                 emit(path, None, None, "unreadable", empty)
                 continue
-            text = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(data)), encoding="utf-8", newline="")
+            text = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(data)), encoding="utf-8", errors="replace", newline="")
             records = (r for r in csv.reader(text) if r)
             header = next(records, None)
             if header is None:
@@ -211,7 +213,8 @@ def header_csv_records(files: DataFrame) -> DataFrame:
     text, kept exactly as written. Record 0 is the header itself; data
     records count from 1, blank lines skipped. A file lacking one of the ten
     names has layout ``missing_columns`` and null fields; an undecodable file
-    yields one row with layout ``unreadable``.
+    yields one row with layout ``unreadable``. Fields may be of any length, and
+    bytes that are not UTF-8 become replacement characters.
     """
     ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_csv_records, RECORDS_SCHEMA)

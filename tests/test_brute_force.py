@@ -161,7 +161,9 @@ def test_sample_is_bernoulli_subset(spark, root, events):
     assert all(picked[k] <= rows[k] for k in picked)
     n = sum(rows.values())
     assert abs(sum(picked.values()) - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5
-    assert Counter(tuple(r) for r in explore.sampled_web_events(spark, root).collect()) == picked
+    lines = events.withColumn("line", F.monotonically_increasing_id()).cache()
+    samples = [approx.hashed_sample(lines.repartition(n), ["line"], 0.1) for n in (2, 5)]
+    assert samples[0].exceptAll(samples[1]).count() == 0 < samples[0].count() == samples[1].count()
 
 
 def test_forecast_beats_zero_on_held_out_day(spark, data_root):
