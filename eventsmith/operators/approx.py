@@ -30,24 +30,31 @@ def approx_clicks_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY
     )
 
 
-def heavy_hitter_urls(events: DataFrame, share: float = 0.0075) -> DataFrame:
-    """URLs holding at least ``share`` of all events, with their counts.
+def heavy_hitter_urls(events: DataFrame, share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """URLs holding at least about ``share`` of all events, with approximate counts.
 
-    Counts are exact; the total is a scalar subquery, so the plan stays one
-    distributed query. The default share sits between the 1% that must be
-    reported and the 0.5% that must not.
+    One frequent-items sketch per task, merged at the end, so URLs are never
+    shuffled. A sketch that tracks ``tracked`` URLs is off by about 2.6 events
+    in ``tracked`` at most. The default share sits between the 1% that must
+    be reported and the 0.5% that must not.
     """
-    counts = events.groupBy("url").agg(F.count(F.lit(1)).alias("events_approx"))
-    # The total from the grouped counts, so the subquery reuses their shuffle.
-    total = counts.select(F.sum("events_approx")).scalar()
-    return counts.filter(F.col("events_approx") >= total * F.lit(share))
+    most = int(1 / share) + 1
+    top = F.expr(f"approx_top_k(url, {most}, {tracked})")
+    sketch = events.agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return (
+        sketch.select("total", F.inline("top"))
+        .filter(F.col("count") >= F.col("total") * share)
+        .select(F.col("item").alias("url"), F.col("count").alias("events_approx"))
+    )
 
 
-def approx_cell_subscribers(network_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_cell_subscribers(network_events: DataFrame, log2_slots: int = 12) -> DataFrame:
+    """Distinct subscribers per cell, from sketches that stay small for quiet cells (error about 1.6%)."""
+    sketch = F.hll_sketch_agg("user_id_seq", log2_slots)
     return (
         network_events.filter(F.col("cell_id").isNotNull())
         .groupBy("cell_id")
-        .agg(F.approx_count_distinct("user_id_seq", rsd).alias("subscribers_approx"))
+        .agg(F.hll_sketch_estimate(sketch).alias("subscribers_approx"))
     )
 
 

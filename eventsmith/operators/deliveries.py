@@ -8,12 +8,14 @@ events with the same typing rules as the line feed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsmith.functions.scalars import split_fields, try_parse_int
-from eventsmith.operators.web_events import normalize_web_events
-from eventsmith.sources.files import CSV_FIELDS, data_records, gunzip_lines, header_csv_records
+from eventsmith.operators.web_events import WEB_EVENT_COLUMNS, normalize_web_events, web_events
+from eventsmith.sources.files import CSV_FIELDS, gunzip_lines, header_csv_records
 
 VISIT_COLUMNS = ["site_id", "user_id", "url"]
 
@@ -48,6 +50,12 @@ def visit_rejects(files: DataFrame) -> DataFrame:
     return visit_lines(files).filter(F.col("reason").isNotNull()).select("path", "line_no", "reason")
 
 
+def visit_web_events(files: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Lines of page-visit files that carry all ten web event fields, as web events."""
+    lines = gunzip_lines(files).filter(F.col("status").isNull())
+    return web_events(lines, tz=tz, value="line")
+
+
 def visit_counts(visits: DataFrame) -> DataFrame:
     """Per site and user: visits and distinct URLs, strings taken as written."""
     return visits.groupBy("site_id", "user_id").agg(
@@ -55,7 +63,6 @@ def visit_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-
 def listed_directly() -> Column:
     """True for an entry lying directly in its delivery folder, with a name not ending in a dot."""
     prefix = F.concat(F.col("data_source"), F.lit("/"))
@@ -98,31 +105,35 @@ def _reject_reason() -> Column:
     return F.when(F.col("layout") == "missing_columns", F.lit("missing_columns")).when(~ints_ok, F.lit("bad_integer"))
 
 
-def csv_events(files: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Web events of header CSV files: ``file_path`` and the ten normalized columns."""
-    records = data_records(header_csv_records(files.select(F.col("file_path").alias("path"), "content")))
-    good = records.filter(_reject_reason().isNull())
-    raw = good.select(
+def csv_outcomes(files: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Every record of header CSV files, typed, with the reason why it is set aside, if any.
+
+    Columns: ``file_path, record_no, reason`` and the ten normalized ones. A file
+    that cannot be decompressed is one row with reason ``unreadable`` and no
+    record number.
+    """
+    records = header_csv_records(files.select(F.col("file_path").alias("path"), "content"))
+    unreadable = F.col("layout") == "unreadable"
+    raw = records.filter(unreadable | (F.col("record_no") >= 1)).select(
         F.col("path").alias("file_path"),
+        "record_no",
+        F.when(unreadable, "unreadable").otherwise(_reject_reason()).alias("reason"),
         *[
             (try_parse_int(name) if name in ("WINDOW_SIZE", "CLICKS") else F.col(name)).alias(name)
             for name in CSV_FIELDS
         ],
     )
-    return normalize_web_events(raw, tz, extra=["file_path"])
+    return normalize_web_events(raw, tz, extra=["file_path", "record_no", "reason"])
 
 
-def csv_rejects(files: DataFrame) -> DataFrame:
-    """Records set aside: those of files missing a column, and those with bad integers.
+def csv_events(files: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Web events of header CSV files: ``file_path`` and the ten normalized columns."""
+    return csv_outcomes(files, tz).filter(F.col("reason").isNull()).select("file_path", *WEB_EVENT_COLUMNS)
 
-    A file that cannot be decompressed is one row with reason ``unreadable`` and no record number.
-    """
-    records = header_csv_records(files.select(F.col("file_path").alias("path"), "content"))
-    unreadable = records.layout == "unreadable"
-    reason = F.when(unreadable, "unreadable").otherwise(_reject_reason())
-    return records.filter(unreadable | (F.col("record_no") >= 1)).withColumn("reason", reason).filter("reason IS NOT NULL").select(
-        F.col("path").alias("file_path"), "record_no", "reason"
-    )
+
+def csv_rejects(files: DataFrame) -> DataFrame:
+    """Files and records set aside: unreadable, missing a column, or with bad integers."""
+    return csv_outcomes(files).filter(F.col("reason").isNotNull()).select("file_path", "record_no", "reason")
 
 
 def csv_layouts(files: DataFrame) -> DataFrame:
@@ -148,3 +159,13 @@ def daily_volume(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy("operator", "data_source", day).agg(
         F.count(F.lit(1)).alias("files"), F.sum("size").cast("bigint").alias("bytes")
     )
+
+
+def merge_origins(origins: dict[str, DataFrame]) -> DataFrame:
+    """Each distinct web event once, with the number of its copies in each origin (one column for each)."""
+    tagged = [
+        events.select(*WEB_EVENT_COLUMNS, *[F.lit(int(other == name)).alias(other) for other in origins])
+        for name, events in origins.items()
+    ]
+    copies = [F.sum(name).alias(name) for name in origins]
+    return reduce(DataFrame.unionByName, tagged).groupBy(*WEB_EVENT_COLUMNS).agg(*copies)

@@ -185,37 +185,85 @@ def unknown_cell_events(events: DataFrame, cells: DataFrame) -> DataFrame:
     return null_cell.unionByName(unknown)
 
 
-def cell_handover_pairs(enriched: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
-    """Moves between serving cells from consecutive located events of a subscriber.
+def subscriber_moves(events: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
+    """Consecutive events of a subscriber in different cells: ``from_cell, from_time, to_cell, to_time``.
 
     Events are ordered per subscriber by time, id and cell. The order is
     evaluated per (subscriber, ten-minute bucket) so that a very active
-    subscriber is spread over many tasks; each bucket's first event is then
-    paired with the previous active bucket's last event through a
-    per-bucket summary, which is bounded by time. No task ever holds all
-    events of one subscriber.
+    subscriber is spread over many tasks. Only moves and the first and last
+    event of each bucket go on; a second pass pairs a bucket's first event with
+    the last one before it, over events whose number is bounded by time.
     """
-    tuples = enriched.select("user_id_seq", "event_time", "event_id", "cell_id").distinct()
-    bucket = F.floor(F.col("event_time") / F.lit(bucket_ms))
-    keyed = tuples.withColumn("bucket", bucket)
-    w = Window.partitionBy("user_id_seq", "bucket").orderBy("event_time", "event_id", "cell_id")
-    inner = keyed.select(
-        F.lag("cell_id").over(w).alias("from_cell"),
-        F.col("cell_id").alias("to_cell"),
-    ).filter(F.col("from_cell").isNotNull())
-    order = F.struct("event_time", "event_id", "cell_id")
-    days = keyed.groupBy("user_id_seq", "bucket").agg(
-        F.min(order).getField("cell_id").alias("first_cell"),
-        F.max(order).getField("cell_id").alias("last_cell"),
-    )
-    wd = Window.partitionBy("user_id_seq").orderBy("bucket")
-    across = days.select(
-        F.lag("last_cell").over(wd).alias("from_cell"),
-        F.col("first_cell").alias("to_cell"),
-    ).filter(F.col("from_cell").isNotNull())
+    order = ["event_time", "event_id", "cell_id"]
+    tuples = events.select("user_id_seq", *order).distinct()
+    keyed = tuples.withColumn("bucket", F.floor(F.col("event_time") / F.lit(bucket_ms)))
+    here = F.struct(F.col("cell_id").alias("cell"), F.col("event_time").alias("time"))
+    in_bucket = Window.partitionBy("user_id_seq", "bucket").orderBy(*order)
+    marked = keyed.select(
+        "*", F.lag(here).over(in_bucket).alias("previous"), F.lead("event_id").over(in_bucket).isNull().alias("last")
+    )
+    edge = F.col("previous").isNull() | F.col("last")
+    useful = marked.filter(edge | (F.col("previous.cell") != F.col("cell_id")))
+    # Moves inside a bucket need no partner, so they stay apart from the edges.
+    across = Window.partitionBy("user_id_seq", F.when(~edge, F.col("bucket"))).orderBy(*order)
+    previous = F.coalesce("previous", F.lag(here).over(across))
+    return (
+        useful.select(previous.alias("from"), here.alias("to"))
+        .filter(F.col("from.cell") != F.col("to.cell"))
+        .select(
+            F.col("from.cell").alias("from_cell"),
+            F.col("from.time").alias("from_time"),
+            F.col("to.cell").alias("to_cell"),
+            F.col("to.time").alias("to_time"),
+        )
+    )
+
+
+def cell_handover_pairs(enriched: DataFrame, bucket_ms: int = 600_000) -> DataFrame:
+    """Moves between serving cells, from consecutive located events of a subscriber."""
     return (
-        inner.unionByName(across)
-        .filter(F.col("from_cell") != F.col("to_cell"))
-        .groupBy("from_cell", "to_cell")
-        .agg(F.count(F.lit(1)).alias("handovers"))
+        subscriber_moves(enriched, bucket_ms).groupBy("from_cell", "to_cell").agg(F.count(F.lit(1)).alias("handovers"))
+    )
+
+
+def cell_day_kpis(events: DataFrame) -> DataFrame:
+    """Per cell and UTC day: events, subscribers, calls, the busiest hour, and subscribers' moves in and out."""
+    key = ["cell_id", "day"]
+    complete = events.dropna(subset=["cell_id", "event_time", "user_id_seq"])
+    day = F.to_date(event_instant()).alias("day")
+    hours = (
+        complete.groupBy("cell_id", day, F.hour(event_instant()).alias("hour"))
+        .agg(F.count_distinct("event_id").alias("events"))
+        .groupBy(*key)
+        .agg(F.sum("events").alias("events"), F.max(F.struct("events", (-F.col("hour")).alias("earliness"))).alias("busiest"))
+    )
+    people = complete.groupBy("cell_id", day).agg(
+        F.count_distinct("user_id_seq").alias("subscribers"),
+        F.count_distinct(call_id("subscriber", "srnti")).alias("calls"),
+    )
+    ends = F.inline(
+        F.array(
+            F.struct(F.col("to_cell").alias("cell_id"), F.col("to_time").alias("time"), F.lit(1).alias("into")),
+            F.struct(F.col("from_cell").alias("cell_id"), F.col("from_time").alias("time"), F.lit(0).alias("into")),
+        )
+    )
+    moves = (
+        subscriber_moves(complete)
+        .select(ends)
+        .groupBy("cell_id", F.to_date(event_instant("time")).alias("day"))
+        .agg(F.sum("into").alias("moves_in"), F.sum(1 - F.col("into")).alias("moves_out"))
+    )
+    return (
+        hours.join(people, key)
+        .join(moves, key, "left")
+        .select(
+            *key,
+            "events",
+            "subscribers",
+            "calls",
+            (-F.col("busiest.earliness")).alias("busy_hour"),
+            F.col("busiest.events").alias("busy_hour_events"),
+            F.coalesce("moves_in", F.lit(0)).cast("bigint").alias("moves_in"),
+            F.coalesce("moves_out", F.lit(0)).cast("bigint").alias("moves_out"),
+        )
     )

@@ -18,7 +18,7 @@ a month of history gives at most about 4,500 fragments per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 USER_KEY = ["site_id", "user_id"]
@@ -31,7 +31,10 @@ def sessionizable(events: DataFrame) -> DataFrame:
     )
 
 
-def _fragments(events: DataFrame, gap: int, bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
+def _fragments(
+    events: DataFrame, gap: int, bucket_seconds: int, traits: dict[str, Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The marked events and their stitched fragments; ``traits`` are further aggregates for each fragment."""
     bucket = F.floor(F.col("time_stamp") / F.lit(bucket_seconds))
     keyed = events.select(*USER_KEY, "time_stamp", "url", "clicks", bucket.alias("bucket"))
     w = Window.partitionBy(*USER_KEY, "bucket").orderBy("time_stamp", "url")
@@ -49,6 +52,7 @@ def _fragments(events: DataFrame, gap: int, bucket_seconds: int) -> tuple[DataFr
         F.sum(F.col("clicks").cast("bigint")).alias("clicks"),
         F.min(order).getField("url").alias("first_url"),
         F.max(order).getField("url").alias("last_url"),
+        *[trait.alias(name) for name, trait in (traits or {}).items()],
     )
     wf = Window.partitionBy(*USER_KEY).orderBy("bucket", "fragment")
     prev_end = F.lag("end").over(wf)
@@ -72,6 +76,26 @@ def sessionize(events: DataFrame, gap: int = 1800, bucket_seconds: int = 600) ->
     ).drop("session")
 
 
+def join_pieces(pieces: DataFrame, gap: int = 1800) -> DataFrame:
+    """Sessions from pieces that were cut separately and may overlap (same columns as ``sessionize``)."""
+    by_start = Window.partitionBy(*USER_KEY).orderBy("session_start", "session_end")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.col("session_end").cast("bigint")).over(before)
+    starts = reached.isNull() | (F.col("session_start") - reached > gap)
+    return (
+        pieces.withColumn("starts", starts.cast("int"))
+        .withColumn("session", F.sum("starts").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*USER_KEY, "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.sum("clicks").alias("clicks"),
+        )
+        .drop("session")
+    )
+
+
 def session_transitions(events: DataFrame, gap: int = 1800, bucket_seconds: int = 600) -> DataFrame:
     """URL moves between consecutive events of a session, counted per site.
 
@@ -101,3 +125,33 @@ def session_summary(sessions: DataFrame) -> DataFrame:
         F.avg(F.col("session_end").cast("double") - F.col("session_start").cast("double")).alias("avg_duration_s"),
         F.avg(F.when(F.col("events") == 1, 1.0).otherwise(0.0)).alias("bounce_rate"),
     )
+
+
+def campaign(url: Column) -> Column:
+    """The ``utm_campaign`` of a URL's query as written, or null if it has none or an empty one."""
+    before_hash = F.substring_index(url, "#", 1)
+    query = F.when(before_hash.contains("?"), F.regexp_replace(before_hash, r"^[^?]*\?", "&"))
+    return F.nullif(F.regexp_extract(query, "&utm_campaign=([^&]*)", 1), F.lit(""))
+
+
+def campaign_conversions(events: DataFrame, gap: int = 1800, bucket_seconds: int = 600) -> DataFrame:
+    """Sessions, users and checkouts per site and marketing campaign.
+
+    A session belongs to its earliest campaign (the least name if several share
+    that second), or to none (null), and is converted if it reaches a URL whose
+    path contains ``/checkout/``.
+    """
+    url = F.col("url")
+    named = F.when(campaign(url).isNotNull(), F.struct("time_stamp", campaign(url).alias("campaign")))
+    paid = F.regexp_extract(url, "^[^?#]*", 0).contains("/checkout/")
+    _, fragments = _fragments(
+        sessionizable(events), gap, bucket_seconds, {"first_campaign": F.min(named), "converted": F.max(paid)}
+    )
+    sessions = fragments.groupBy(*USER_KEY, "session").agg(
+        F.min("first_campaign")["campaign"].alias("campaign"), F.max("converted").cast("int").alias("converted")
+    )
+    return sessions.groupBy("site_id", "campaign", "user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("converted").alias("converted")
+    ).groupBy("site_id", "campaign").agg(
+        F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("users"), F.sum("converted").alias("converted")
+    )

@@ -60,6 +60,10 @@ NORMALIZED_NAMES = {
     "CLICKS": "clicks",
 }
 WEB_EVENT_COLUMNS = list(NORMALIZED_NAMES.values())
+EVENT_SCHEMA = (
+    "site_id STRING, user_id STRING, url STRING, time_stamp INT, window_size INT, "
+    "user_agent STRING, language STRING, ipaddress STRING, tool_behav_data STRING, clicks INT"
+)
 
 REJECT_REASONS = ("empty", "indented", "field_count", "bad_integer")
 
@@ -135,6 +139,20 @@ def line_rejects(lines: DataFrame, value: str = "value", keep: list[str] | None
     return classified.filter(F.col("reason").isNotNull()).select(*kept, F.col(value), F.col("reason"))
 
 
+def judged_lines(
+    lines: DataFrame, tz: str = "UTC", source: str = "site1", value: str = "value", keep: list[str] | None = None
+) -> DataFrame:
+    """Every line once, for jobs that write events and rejects in one pass.
+
+    Columns: those named in ``keep``, the text of a rejected line (null
+    otherwise), its ``reason``, and the ten normalized columns.
+    """
+    classified = classify_lines(lines, value)
+    rejected = F.when(F.col("reason").isNotNull(), F.col(value)).alias(value)
+    raw = classified.select(*(keep or []), rejected, "reason", *raw_columns())
+    return normalizer_for(source)(raw, tz, extra=[*(keep or []), value, "reason"])
+
+
 def fail_on_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """Raise on the first admitted line with a bad integer, as a strict feed demands.
 

@@ -96,12 +96,32 @@ def language_share_per_site(events: DataFrame) -> DataFrame:
 
 
 def ip_user_fanout(events: DataFrame) -> DataFrame:
-    user = F.when(_known_user(), F.struct("site_id", "user_id"))
-    return events.groupBy("ipaddress").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(user).alias("users"),
-        F.count_distinct("site_id").alias("sites"),
+    """Events, users and sites per address, counted in steps so that no row is multiplied for the distinct counts."""
+    user = F.when(_known_user(), F.col("user_id")).alias("user")
+    return (
+        events.groupBy("ipaddress", "site_id", user)
+        .agg(F.count(F.lit(1)).alias("events"))
+        .groupBy("ipaddress", "site_id")
+        .agg(F.sum("events").alias("events"), F.count("user").alias("users"))
+        .groupBy("ipaddress")
+        .agg(F.sum("events").alias("events"), F.sum("users").alias("users"), F.count("site_id").alias("sites"))
+    )
+
+
+def weekly_user_retention(events: DataFrame) -> DataFrame:
+    """Per site and week: users first seen then, and how many of them are active each later week."""
+    week = F.to_date(F.date_trunc("week", _instant())).alias("week")
+    weeks = _timed(events).filter(_known_user()).select("site_id", "user_id", week).distinct()
+    first = F.min("week").over(Window.partitionBy("site_id", "user_id"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    active = (
+        weeks.withColumn("cohort_week", first)
+        .groupBy("site_id", "cohort_week", later)
+        .agg(F.count(F.lit(1)).alias("users"))
     )
+    # Every user of a cohort is active in its first week.
+    size = F.max("users").over(Window.partitionBy("site_id", "cohort_week"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("users") / F.col("cohort_size"))
 
 
 def user_first_last_seen(events: DataFrame) -> DataFrame:

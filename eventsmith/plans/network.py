@@ -104,6 +104,14 @@ def cell_handover_pairs(spark: SparkSession, root: str) -> DataFrame:
     return network.cell_handover_pairs(enriched(spark, root))
 
 
+def cell_day_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily performance of each cell, written as Parquet partitioned by day."""
+    out = new_output_path(spark, "cell_day_kpis")
+    kpis = network.cell_day_kpis(_events(spark, root))
+    kpis.hint("rebalance", "day").write.partitionBy("day").parquet(out)
+    return spark.read.schema(kpis.schema).parquet(out).select(*kpis.columns)
+
+
 def call_summaries(spark: SparkSession, root: str) -> DataFrame:
     return network.call_summaries(_events(spark, root))
 
@@ -299,3 +307,23 @@ SELECT cellId, rncId,
        CASE WHEN cell_id IS NULL THEN 'bad_id' WHEN latitude IS NULL THEN 'no_latitude' ELSE 'no_longitude' END AS reason
 FROM c WHERE cell_id IS NULL OR latitude IS NULL OR longitude IS NULL
 """
+
+CELL_DAY_KPIS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, cell_id, event_time, user_id_seq, coalesce(subscriber, 'null') || CAST(srnti AS VARCHAR) AS call,
+         make_timestamp(event_time * 1000) AS instant
+  FROM network_events WHERE cell_id IS NOT NULL AND event_time IS NOT NULL AND user_id_seq IS NOT NULL
+),
+o AS (
+  SELECT *, CAST(instant AS DATE) AS day, lag(cell_id) OVER w AS previous, lead(cell_id) OVER w AS next
+  FROM e WINDOW w AS (PARTITION BY user_id_seq ORDER BY event_time, event_id)
+),
+h AS (SELECT cell_id, day, hour(instant) AS hour, count(*) AS n FROM o GROUP BY ALL),
+b AS (
+  SELECT cell_id, day, arg_max(hour, (n, -hour)) AS busy_hour, max(n) AS busy_hour_events FROM h GROUP BY cell_id, day
+)
+SELECT cell_id, day, count(*) AS events, count(DISTINCT user_id_seq) AS subscribers, count(DISTINCT call) AS calls,
+       CAST(any_value(busy_hour) AS INTEGER) AS busy_hour, any_value(busy_hour_events) AS busy_hour_events,
+       count(*) FILTER (WHERE previous <> cell_id) AS moves_in, count(*) FILTER (WHERE next <> cell_id) AS moves_out
+FROM o JOIN b USING (cell_id, day) GROUP BY cell_id, day
+"""

@@ -12,13 +12,16 @@ The feed table ``web_lines`` holds one row per delivered line:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventsmith.operators import sessions, web_reports
-from eventsmith.operators.web_events import lenient_lines, line_rejects, normalize_web_events, normalizer_for, web_events
+from eventsmith.operators.web_events import EVENT_SCHEMA, judged_lines, lenient_lines, line_rejects, normalize_web_events, web_events
 from eventsmith.session import require_utc, require_zone
-from eventsmith.tables import WEB_LINES, load_feed, new_output_path
+from eventsmith.streaming import site_report
+from eventsmith.tables import KEPT, REJECTED, WEB_LINES, load_feed, new_output_path, read_outcome, write_by_outcome
 
 LINE_KEY = ["file_name", "line_no"]
+REJECT_SCHEMA = "file_name STRING, line_no INT, value STRING, reason STRING"
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -30,33 +33,33 @@ def events_of(spark: SparkSession, root: str, tz: str = "UTC", keep: list[str] |
     return web_events(read_lines(spark, root), tz=tz, keep=keep)
 
 
-def backfill(
-    spark: SparkSession,
-    lines: DataFrame,
-    output_path: str,
-    tz: str = "UTC",
-    source: str = "site1",
-    rejects_path: str | None = None,
-) -> None:
-    """Write all feed lines at once as normalized web events.
+def backfill(spark: SparkSession, lines: DataFrame, output_path: str, tz: str = "UTC", source: str = "site1") -> None:
+    """Write all feed lines at once as normalized web events, and the rejected ones beside them.
 
     The dataset must not exist yet: a backfill gets a folder of its own, never
-    the streaming job's, whose readers trust only the stream's own log.
-    Rejected lines, with their reason, go to ``rejects_path`` when given.
+    the streaming job's, whose readers trust only the stream's own log. Each
+    line is read and judged once. ``backfilled_events`` and
+    ``backfilled_rejects`` read the two parts.
     """
     require_utc(spark)
     require_zone(spark, tz)
-    normalizer_for(source)
-    web_events(lines, tz=tz, source=source).write.mode("errorifexists").parquet(output_path)
-    if rejects_path is not None:
-        keep = [c for c in LINE_KEY if c in lines.columns]
-        line_rejects(lines, keep=keep).write.mode("errorifexists").parquet(rejects_path)
+    judged = judged_lines(lines, tz, source, keep=LINE_KEY)
+    write_by_outcome(judged, output_path)
+
+
+def backfilled_events(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_outcome(spark, output_path, KEPT, EVENT_SCHEMA)
+
+
+def backfilled_rejects(spark: SparkSession, output_path: str) -> DataFrame:
+    """Lines that the backfill set aside: ``file_name, line_no, value, reason``."""
+    return read_outcome(spark, output_path, REJECTED, REJECT_SCHEMA)
 
 
 def _run_backfill(spark: SparkSession, root: str, tz: str, job: str) -> DataFrame:
     out = new_output_path(spark, job)
-    backfill(spark, read_lines(spark, root), f"{out}/events", tz=tz, rejects_path=f"{out}/rejects")
-    return spark.read.parquet(f"{out}/events")
+    backfill(spark, read_lines(spark, root), out, tz=tz)
+    return backfilled_events(spark, out)
 
 
 def web_feed_batch_etl(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +87,18 @@ def site_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     return web_reports.site_hourly_activity(events_of(spark, root))
 
 
+def site_report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report per site after one update for each day on which feed files landed."""
+    table = new_output_path(spark, "site_report_refresh")
+    lines = read_lines(spark, root)
+    landed_on = F.to_date("landed_at")
+    # One small value for each day of deliveries.
+    for (day,) in lines.select(landed_on.alias("day")).distinct().dropna().orderBy("day").collect():
+        landed = F.col("landed_at").between(F.lit(day), F.lit(day) + F.expr("INTERVAL '86399.999999' SECOND"))
+        site_report.refresh(web_events(lines.filter(landed)), table, day)
+    return site_report.current(spark, table)
+
+
 def site_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
     return web_reports.site_daily_unique_users(events_of(spark, root))
 
@@ -100,6 +115,16 @@ def session_summary_per_site(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_summary(sessions.sessionize(events_of(spark, root)))
 
 
+def campaign_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and checkouts credited to the marketing campaigns that brought them."""
+    return sessions.campaign_conversions(events_of(spark, root))
+
+
+def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen in a week, how many come back in each later week."""
+    return web_reports.weekly_user_retention(events_of(spark, root))
+
+
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_transitions(events_of(spark, root))
 
@@ -363,3 +388,39 @@ PAGE_TRANSITIONS_SQL = f"""
 SELECT site_id, prev_url AS from_url, url AS to_url, count(*) AS transitions
 FROM ({_SESSION_EVENTS_SQL}) WHERE new_session = 0 GROUP BY ALL
 """
+
+CAMPAIGN_CONVERSIONS_SQL = f"""
+WITH e AS (
+  SELECT *, regexp_extract(url, '^[^?#]*') AS page,
+         nullif(regexp_extract('&' || regexp_extract(url, '^[^?#]*[?]([^#]*)', 1), '&utm_campaign=([^&]*)', 1), '') AS named
+  FROM ({_SESSION_EVENTS_SQL})
+),
+s AS (
+  SELECT site_id, user_id, session,
+         arg_min(named, (time_stamp, named)) FILTER (WHERE named IS NOT NULL) AS campaign,
+         max(CAST(contains(page, '/checkout/') AS INTEGER)) AS converted
+  FROM e GROUP BY site_id, user_id, session
+)
+SELECT site_id, campaign, count(*) AS sessions, count(DISTINCT user_id) AS users, CAST(sum(converted) AS BIGINT) AS converted
+FROM s GROUP BY site_id, campaign
+"""
+
+WEEKLY_USER_RETENTION_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT site_id, user_id, CAST(date_trunc('week', make_timestamp(CAST(time_stamp AS BIGINT) * 1000000)) AS DATE) AS week
+  FROM {_UTC_EVENTS} WHERE user_id <> '' AND time_stamp IS NOT NULL
+),
+f AS (SELECT site_id, user_id, min(week) AS cohort_week FROM w GROUP BY site_id, user_id),
+c AS (SELECT site_id, cohort_week, count(*) AS cohort_size FROM f GROUP BY site_id, cohort_week)
+SELECT site_id, cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS users,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM w JOIN f USING (site_id, user_id) JOIN c USING (site_id, cohort_week)
+GROUP BY site_id, cohort_week, weeks_later
+"""
+
+SITE_REPORT_REFRESH_SQL = f"""
+SELECT site_id, CAST(make_timestamp(CAST(time_stamp AS BIGINT) * 1000000) AS DATE) AS day, count(*) AS events,
+       count(DISTINCT nullif(user_id, '')) AS users, CAST(sum(clicks) AS BIGINT) AS clicks,
+       count(DISTINCT CAST(landed_at AS DATE)) AS revisions, max(CAST(landed_at AS DATE)) AS last_batch
+FROM {_UTC_EVENTS} WHERE time_stamp IS NOT NULL GROUP BY site_id, day
+"""

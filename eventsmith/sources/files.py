@@ -220,11 +220,6 @@ def header_csv_records(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_csv_records, RECORDS_SCHEMA)
 
 
-def data_records(records: DataFrame) -> DataFrame:
-    """Data records only (no header rows, no file status rows)."""
-    return records.filter(F.col("record_no") >= 1)
-
-
 def list_folder(
     spark: SparkSession, folder: str, operator: str, data_source: str, host: str, user: str
 ) -> DataFrame:

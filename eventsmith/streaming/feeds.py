@@ -7,10 +7,8 @@ with nothing new writes nothing.
 
 Counters that must count every line however late it arrives keep no
 unbounded state in the stream. Each micro-batch writes its own partial
-counts into a table folder ``batch_id=<n>`` (overwritten if the batch is
-replayed, so a retry never counts twice), and readers sum the partials.
-This is exact, restart-safe and needs no watermark; a compaction job may
-fold old partials together at any time.
+counts (see ``batches``), and readers sum the partials. This is exact,
+restart-safe and needs no watermark.
 """
 
 from __future__ import annotations
@@ -21,13 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventsmith.operators.deliveries import csv_events, csv_rejects
+from eventsmith.operators.deliveries import csv_outcomes, ingestible
 from eventsmith.operators.network import EVENT_COLUMNS, enrich_events
-from eventsmith.operators.web_events import WEB_EVENT_COLUMNS, line_rejects, normalizer_for, web_events
+from eventsmith.operators.web_events import EVENT_SCHEMA, WEB_EVENT_COLUMNS, line_rejects, normalizer_for, web_events
 from eventsmith.session import require_utc, require_zone
+from eventsmith.streaming.batches import append_batch, batch_writer, read_batches
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+DELIVERY_SCHEMA = "file_path STRING, data_source STRING, content BINARY"
+
 NETWORK_EVENT_SCHEMA = (
     "event_id BIGINT, reason_code INT, cell_id INT, event_time BIGINT, user_id_seq BIGINT, "
     "subscriber STRING, srnti INT, technology STRING, time_zone STRING"
@@ -95,6 +99,25 @@ def start_web_feed(
     return _start(writer, checkpoint, trigger_seconds, available_now)
 
 
+def start_event_compaction(spark: SparkSession, events_path: str, table: str, checkpoint: str) -> StreamingQuery:
+    """Gather the many small files that ``start_web_feed`` appends into few files per event day.
+
+    Each run takes the files appended since the last one, writes their events
+    to ``table`` and stops. The stream's own dataset is left as it is; its
+    old files can go once a run that has read them is over.
+    """
+    require_utc(spark)
+    events = spark.readStream.schema(EVENT_SCHEMA).parquet(events_path)
+    dated = events.withColumn("day", F.to_date(F.timestamp_seconds("time_stamp")))
+    writer = dated.writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, table, batch_id, by_day=True))
+    return _start(writer, checkpoint, 0, available_now=True)
+
+
+def compacted_events(spark: SparkSession, table: str) -> DataFrame:
+    """Web events of ``start_event_compaction`` with their ``day`` (null without a readable time)."""
+    return read_batches(spark, table).select(*WEB_EVENT_COLUMNS, F.col("day").cast("date").alias("day"))
+
+
 def start_web_feed_rejects(
     spark: SparkSession,
     folder: str,
@@ -110,15 +133,6 @@ def start_web_feed_rejects(
     return _start(writer, checkpoint, trigger_seconds, available_now)
 
 
-def batch_partials(table: str, step: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``step(batch)`` as the batch's partials."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        step(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    return write
-
-
 def _start_partials(
     stream: DataFrame,
     table: str,
@@ -127,7 +141,7 @@ def _start_partials(
     trigger_seconds: int,
     available_now: bool,
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(batch_partials(table, step))
+    writer = stream.writeStream.foreachBatch(batch_writer(table, step))
     return _start(writer, checkpoint, trigger_seconds, available_now)
 
 
@@ -161,7 +175,7 @@ def start_site_window_counts(
 def site_window_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current totals of ``start_site_window_counts``."""
     return (
-        spark.read.parquet(table)
+        read_batches(spark, table)
         .groupBy("site_id", "window_start")
         .agg(F.sum("events").cast("bigint").alias("events"), F.sum("clicks").cast("bigint").alias("clicks"))
     )
@@ -197,7 +211,7 @@ def start_sliding_active_users(
 def sliding_active_users(spark: SparkSession, table: str) -> DataFrame:
     """Current totals of ``start_sliding_active_users``."""
     return (
-        spark.read.parquet(table)
+        read_batches(spark, table)
         .groupBy("site_id", "window_start")
         .agg(F.count_distinct("user_id").alias("users"), F.sum("events").cast("bigint").alias("events"))
     )
@@ -222,7 +236,7 @@ def start_reject_counts(
 
 
 def reject_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).groupBy("reason").agg(F.sum("lines").cast("bigint").alias("lines"))
+    return read_batches(spark, table).groupBy("reason").agg(F.sum("lines").cast("bigint").alias("lines"))
 
 
 def _cell_window_partials(events: DataFrame) -> DataFrame:
@@ -252,15 +266,15 @@ def start_cell_load_windows(
 
 def cell_load_windows(spark: SparkSession, table: str) -> DataFrame:
     return (
-        spark.read.parquet(table)
+        read_batches(spark, table)
         .groupBy("cell_id", "window_start")
         .agg(F.count_distinct("event_id").alias("events"))
     )
 
 
 def event_digest(columns: list[str]) -> Column:
-    """SHA-256 of all columns, nulls kept apart from any text, as a compact dedup key."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """SHA-256 of all columns in 32 bytes, nulls kept apart from any text, as a compact dedup key."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def start_dedup_web_events(
@@ -275,8 +289,8 @@ def start_dedup_web_events(
     """Write each distinct web event once, however far apart its copies arrive.
 
     The stream's de-duplication state holds a 32-byte digest per distinct
-    event rather than the event itself; with the RocksDB state store it
-    spills to disk and survives restarts through the checkpoint.
+    event rather than the event itself, in a RocksDB store, which holds it on
+    disk instead of the heap and survives restarts through the checkpoint.
     """
     _check_feed(spark, "UTC", "site1")
     events = web_events(read_feed_stream(spark, folder, max_files_per_trigger))
@@ -286,7 +300,16 @@ def start_dedup_web_events(
         .select(*WEB_EVENT_COLUMNS)
     )
     writer = unique.writeStream.format("parquet").option("path", output_path).outputMode("append")
-    return _start(writer, checkpoint, trigger_seconds, available_now)
+    # A query keeps the settings it starts with, so the session gets its own back.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _start(writer, checkpoint, trigger_seconds, available_now)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def start_network_enrich(
@@ -308,38 +331,65 @@ def start_network_enrich(
     return _start(writer, checkpoint, trigger_seconds, available_now)
 
 
+def start_delivery_ingest(
+    files: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    trigger_seconds: int = 30,
+) -> StreamingQuery:
+    """Turn a stream of header CSV deliveries (``file_path, content``) into web events.
+
+    Each file is decoded once. Its events and the records set aside go to one
+    table, which ``ingested_events`` and ``ingest_rejects`` read. By default the
+    query takes what is there and stops; a rerun on the same checkpoint takes
+    only what has arrived since.
+    """
+    require_utc(files.sparkSession)
+    writer = files.writeStream.foreachBatch(batch_writer(table, csv_outcomes))
+    return _start(writer, checkpoint, trigger_seconds, available_now)
+
+
+def ingested_events(spark: SparkSession, table: str) -> DataFrame:
+    """Web events of ``start_delivery_ingest``, with the file each came from."""
+    return read_batches(spark, table).filter(F.col("reason").isNull()).select("file_path", *WEB_EVENT_COLUMNS)
+
+
+def ingest_rejects(spark: SparkSession, table: str) -> DataFrame:
+    """Files and records that ``start_delivery_ingest`` set aside, with the reason."""
+    return read_batches(spark, table).filter(F.col("reason").isNotNull()).select("file_path", "record_no", "reason")
+
+
+def read_delivery_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deliveries to ingest from a growing table of whole files, whatever their names."""
+    reader = spark.readStream.schema(DELIVERY_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return ingestible(reader.parquet(path)).select("file_path", "content")
+
+
 def start_drop_folder_ingest(
     spark: SparkSession,
     folder: str,
-    output_path: str,
-    rejects_path: str,
+    table: str,
     checkpoint: str,
     suffix: str = ".csv.gz",
     available_now: bool = True,
     trigger_seconds: int = 30,
 ) -> StreamingQuery:
-    """One pass over a delivery folder: every new ``*<suffix>`` file becomes web events.
+    """Ingest every new ``*<suffix>`` file of a delivery folder (see ``start_delivery_ingest``).
 
     Only files directly in ``folder`` are read (no subfolders), and only names
-    ending in ``suffix``, case-sensitively. By default the query reads what
-    is there and stops; a rerun on the same checkpoint reads only files it
-    has not read. Events and set-aside records of each micro-batch are
-    written to folders ``batch_id=<n>``, overwritten if a batch is replayed.
+    ending in ``suffix``, case-sensitively. Spark hides files whose names start
+    with ``.`` or ``_``; deliveries named so must come through a table of files.
     """
-    require_utc(spark)
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", f"*{suffix}")
         .option("recursiveFileLookup", "false")
         .load(folder)
+        .filter(F.col("path").endswith(suffix))
         .select(F.col("path").alias("file_path"), "content")
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col("file_path").endswith(suffix))
-        csv_events(batch).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
-        csv_rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
-
-    writer = files.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, trigger_seconds, available_now)
+    return start_delivery_ingest(files, table, checkpoint, available_now, trigger_seconds)

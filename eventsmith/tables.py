@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WEB_LINES = "web_lines"
 VISIT_FILES = "visit_files"
@@ -67,3 +68,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, job: str) -> str:
     """A path that does not exist yet, under the shared folder, for one job run."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+KEPT, REJECTED = "kept", "rejected"
+
+
+def write_by_outcome(rows: DataFrame, path: str) -> None:
+    """Write a new dataset that parts rows with a ``reason`` to reject them from the others."""
+    outcome = F.when(F.col("reason").isNull(), KEPT).otherwise(REJECTED)
+    rows.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+
+
+def read_outcome(spark: SparkSession, path: str, outcome: str, schema: str) -> DataFrame:
+    """The kept or the rejected rows of ``write_by_outcome``, with the columns of ``schema``."""
+    rows = spark.read.schema(f"{schema}, outcome STRING").parquet(path)
+    return rows.filter(F.col("outcome") == outcome).drop("outcome")
+
+
+def write_by_day(events: DataFrame, path: str) -> None:
+    """Write events as a new dataset partitioned by ``day``, the UTC date of ``time_stamp``.
+
+    Rebalancing gathers each day into few files and splits a day that is too large for one.
+    """
+    day = F.to_date(F.timestamp_seconds("time_stamp"))
+    events.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(path)

@@ -49,6 +49,10 @@ CASES = [
     (network.cell_reference_rejects, network.CELL_REFERENCE_REJECTS_SQL),
     (deliveries.drop_folder_inventory, deliveries.DROP_FOLDER_INVENTORY_SQL),
     (deliveries.drop_folder_daily_volume, deliveries.DROP_FOLDER_DAILY_VOLUME_SQL),
+    (web.campaign_conversions, web.CAMPAIGN_CONVERSIONS_SQL),
+    (web.weekly_user_retention, web.WEEKLY_USER_RETENTION_SQL),
+    (web.site_report_refresh, web.SITE_REPORT_REFRESH_SQL),
+    (network.cell_day_kpis, network.CELL_DAY_KPIS_SQL),
 ]
 
 
