@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventsmith.functions.scalars import composite_cell_id, geo_cell_id, try_parse_int
 from eventsmith.operators import network
 from eventsmith.operators.lookups import cell_rejects, duplicate_keys, flatten_cells
+from eventsmith.operators.neighbours import nearest_cells
 from eventsmith.tables import CELL_SITES, NETWORK_EVENTS, REASON_CODES, load, new_output_path
 
 
@@ -73,6 +74,11 @@ def cell_geo_bins(spark: SparkSession, root: str) -> DataFrame:
     return cells.select("cell_id", "latitude", "longitude", geo_cell_id("latitude", "longitude").alias("geo_cell"))
 
 
+def cell_neighbour_list(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest other cells of each located cell."""
+    return nearest_cells(flatten_cells(_cells(spark, root)))
+
+
 def cell_composite_ids(spark: SparkSession, root: str) -> DataFrame:
     cells = _cells(spark, root).select(try_parse_int("cellId").alias("cell_id"), "rncId")
     return cells.filter(F.col("cell_id").isNotNull()).select(
