@@ -2,7 +2,6 @@
 
 import gzip
 
-import pytest
 
 from eventsmith.operators import deliveries
 
