@@ -3,7 +3,9 @@
 Each target fixes only one margin of the table of tokens by source, language
 and topic. Iterative proportional fitting scales that table to one margin after
 the other until all hold. The ratio of fitted to present tokens then gives the
-probability with which a cell's documents are drawn.
+probability with which a cell's documents are drawn. A budget sets how many
+tokens are drawn in all. Cells that it would draw more than once are taken
+whole, and the others give the rest.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from eventsmith.tables import load, shared_dir
 REST = "(rest)"
 MARGINS = ("source", "lang", "topic")
 BYTES_PER_TOKEN = 4
+#: Part of the corpus's tokens that a mixture draws.
+KEEP = 0.5
 #: Values that get a target of their own at most, by tokens; the others share one.
 NAMED_VALUES = 100
 
@@ -37,31 +41,44 @@ def token_estimate(text: Column) -> Column:
     return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / BYTES_PER_TOKEN)
 
 
-def rake(table: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
-    """Scale ``table`` until its share along each axis is that axis's target.
+def rake(
+    table: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000, ceiling: np.ndarray | None = None
+) -> np.ndarray:
+    """Scale ``table`` until its share along each axis is that axis's target, with no cell above ``ceiling``.
 
-    Targets of values that hold nothing are spread over the others. Empty cells
-    stay empty; if they rule out some target, the last margins win.
+    What a value cannot give of its target is spread over the others. Empty cells
+    stay empty; if they or the ceiling rule out some target, the last margins win.
     """
-    fitted = table / table.sum()
-    axes = range(table.ndim)
-    others = [tuple(a for a in axes if a != axis) for axis in axes]
-    wanted = []
-    for axis, target in enumerate(targets):
-        held = np.where(table.sum(axis=others[axis]) > 0, target, 0.0)
-        wanted.append(held / held.sum())
+    if ceiling is None:
+        ceiling = np.where(table > 0, np.inf, 0.0)
+    fitted = np.minimum(table / table.sum(), ceiling)
+    others = [tuple(a for a in range(table.ndim) if a != axis) for axis in range(table.ndim)]
+    wanted = [_within(target, ceiling.sum(axis=other)) for target, other in zip(targets, others)]
     for _ in range(rounds):
-        worst = 0.0
-        for axis in axes:
-            now = fitted.sum(axis=others[axis])
-            worst = max(worst, np.abs(now - wanted[axis]).max())
-            factor = np.divide(wanted[axis], now, out=np.zeros_like(now), where=now > 0)
-            fitted = fitted * np.expand_dims(factor, others[axis])
-        if worst < tolerance:
+        before = fitted
+        for want, other in zip(wanted, others):
+            now = fitted.sum(axis=other)
+            # Only cells below the ceiling can give more.
+            held = np.where(fitted < ceiling, 0.0, fitted).sum(axis=other)
+            held[(want <= now) | (held >= now)] = 0.0
+            factor = np.divide(want - held, now - held, out=np.zeros_like(now), where=now > held)
+            fitted = np.minimum(fitted * np.expand_dims(factor, other), ceiling)
+        if np.abs(fitted - before).sum() < tolerance:
             break
     return fitted
 
 
+def _within(weights: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares of 1 in proportion to ``weights``, but none above ``most``."""
+    scale = 0.0
+    while True:
+        full = weights * scale >= most
+        left = weights[~full].sum()
+        if left <= 0 or (1 - most[full].sum()) / left <= scale * (1 + 1e-9):
+            return np.minimum(weights * scale, most)
+        scale = (1 - most[full].sum()) / left
+
+
 def tempered_targets(cells: DataFrame, power: float) -> dict[str, dict[str, float]]:
     """Target shares in proportion to a power of each value's tokens; below 1 it lifts the rare ones.
 
@@ -79,11 +96,10 @@ def tempered_targets(cells: DataFrame, power: float) -> dict[str, dict[str, floa
     return targets
 
 
-def sampling_rates(cells: DataFrame, targets: dict[str, dict[str, float]]) -> list[tuple]:
+def sampling_rates(cells: DataFrame, targets: dict[str, dict[str, float]], keep: float) -> list[tuple]:
     """Rows of source, language, topic and probability for the pooled values that ``targets`` name.
 
-    The rates are as high as they can be without drawing a document twice.
-    Their number is bounded by the targets, whatever the corpus holds.
+    They draw the part ``keep`` of all tokens, and no document twice. Their number is bounded by the targets, whatever the corpus holds.
     """
     pooled = [_pooled(margin, targets) for margin in MARGINS]
     rows = cells.groupBy(*pooled).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").collect()
@@ -95,8 +111,8 @@ def sampling_rates(cells: DataFrame, targets: dict[str, dict[str, float]]) -> li
     for row in rows:
         table[tuple(places[i][row[i]] for i in range(len(MARGINS)))] = row.tokens
     shares = [np.array([*targets[margin].values(), max(0.0, 1 - sum(targets[margin].values()))]) for margin in MARGINS]
-    rates = np.divide(rake(table, shares), table, out=np.zeros_like(table), where=table > 0)
-    rates /= rates.max()
+    ceiling = table / (keep * table.sum())
+    rates = np.divide(rake(table, shares, ceiling=ceiling), ceiling, out=np.zeros_like(table), where=table > 0)
     return [(*row[: len(MARGINS)], float(rates[tuple(places[i][row[i]] for i in range(len(MARGINS)))])) for row in rows]
 
 
@@ -106,14 +122,15 @@ def _pooled(margin: str, targets: dict[str, dict[str, float]]) -> Column:
 
 
 def drawing_probabilities(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 1
+    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 1, keep: float = KEEP
 ) -> DataFrame:
     """Each document with the probability that brings the corpus to its targets, and whether it is drawn.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. ``targets`` maps
     ``source``, ``lang`` and ``topic`` to the share of tokens of each value; nulls and
     values not named there share the rest. Without targets, shares follow the
-    corpus to the ``power``. Returns the row as a struct ``row`` beside ``source``,
+    corpus to the ``power``. The part ``keep`` of all tokens is drawn; a value too rare
+    for its share of that is taken whole. Returns the row as a struct ``row`` beside ``source``,
     ``lang``, ``topic``, ``tokens``, ``probability`` and ``drawn``. Empty texts hold no
     tokens, so no target speaks against them: they get the rate of their cell, or 1.
     """
@@ -130,7 +147,7 @@ def drawing_probabilities(
     targets = targets or tempered_targets(cells, power)
     pools = [f"{margin}_pool" for margin in MARGINS]
     kinds = ", ".join(f"{pool} string" for pool in pools)
-    rates = spark.createDataFrame(sampling_rates(cells, targets), f"{kinds}, rate double")
+    rates = spark.createDataFrame(sampling_rates(cells, targets, keep), f"{kinds}, rate double")
     marked = marked.select("*", *[_pooled(margin, targets) for margin in MARGINS]).join(F.broadcast(rates), pools, "left")
     # The top 53 bits of a hash as a number in [0, 1).
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / F.lit(float(1 << 53))
@@ -138,9 +155,11 @@ def drawing_probabilities(
     return marked.select("row", *MARGINS, "tokens", probability.alias("probability"), (chance < probability).alias("drawn"))
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 1) -> DataFrame:
+def mix(
+    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 1, keep: float = KEEP
+) -> DataFrame:
     """The drawn documents, with their own columns; see ``drawing_probabilities``."""
-    return drawing_probabilities(docs, targets, power, seed).where("drawn").select("row.*")
+    return drawing_probabilities(docs, targets, power, seed, keep).where("drawn").select("row.*")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,17 @@ def test_sample_has_the_target_shares(spark):
     assert mix(docs, targets).columns == docs.columns
 
 
+def test_a_rare_cell_lowers_no_other(spark):
+    many = spark.range(20000).selectExpr(
+        "id AS doc_id", "repeat('some words ', 40) AS text", "if(id % 5 = 0, 'de', 'en') AS lang", "concat('s', id % 3) AS source"
+    )
+    one = spark.createDataFrame([(-1, "a few words", "fo", "rare")], many.schema)
+    rows = drawing_probabilities(many.union(one))
+    drawn = rows.agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")).first()[0]
+    assert abs(drawn - 0.5) < 0.001
+    assert rows.where("source = 'rare'").first().probability > 0.999
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert mix(spark.createDataFrame([], schema)).count() == 0
