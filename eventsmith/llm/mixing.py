@@ -10,20 +10,21 @@ whole, and the others give the rest.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventsmith.operators.lookups import sized_broadcast
 from eventsmith.tables import load, shared_dir
 
-#: Stands for all values of a column that its targets do not name; has what they leave.
-REST = "(rest)"
 MARGINS = ("source", "lang", "topic")
 BYTES_PER_TOKEN = 4
 #: Part of the corpus's tokens that a mixture draws.
 KEEP = 0.5
-#: Values that get a target of their own at most, by tokens; the others share one.
-NAMED_VALUES = 100
+#: Tables of up to this many cells are raked on the driver, larger ones as Spark jobs.
+LOCAL_CELLS = 200_000
 
 
 def text_topic(text: Column) -> Column:
@@ -79,46 +80,75 @@ def _within(weights: np.ndarray, most: np.ndarray) -> np.ndarray:
         scale = (1 - most[full].sum()) / left
 
 
-def tempered_targets(cells: DataFrame, power: float) -> dict[str, dict[str, float]]:
-    """Target shares in proportion to a power of each value's tokens; below 1 it lifts the rare ones.
+def target_weights(cells: DataFrame, margin: str, targets: dict[str, float] | None, power: float) -> DataFrame:
+    """Each ``value`` of a margin with the tokens it ``has`` and the ``weight`` of its target.
 
-    ``cells`` has the margins and ``tokens``. The largest values are named; the
-    others share what is left, as one.
+    Without ``targets`` the weight is a power of the tokens; below 1 it lifts the
+    rare values, each by itself. With them, null stands for all values not named.
     """
-    targets = {}
-    for margin in MARGINS:
-        sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens"))
-        total = cells.agg(F.sum("tokens")).first()[0] or 0
-        rows = sums.where(f"{margin} IS NOT NULL AND tokens > 0").orderBy(F.desc("tokens"), margin).limit(NAMED_VALUES).collect()
-        weights = {row[margin]: row.tokens**power for row in rows}
-        whole = sum(weights.values()) + max(0, total - sum(row.tokens for row in rows)) ** power
-        targets[margin] = {value: weight / whole for value, weight in weights.items()}
-    return targets
-
+    values = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("tokens").alias("has"))
+    if targets is None:
+        return values.withColumn("weight", F.col("has") ** power)
+    named = cells.sparkSession.createDataFrame([(v, float(share)) for v, share in targets.items()], "value string, weight double")
+    return values.join(named, "value", "left").fillna(max(0.0, 1 - sum(targets.values())), "weight")
+
+
+def sampling_rates(cells: DataFrame, weights: dict[str, DataFrame], keep: float) -> DataFrame:
+    """The margins of each cell and its ``rate``; together they draw the part ``keep`` of all tokens."""
+    weights = {margin: weights[margin].checkpoint() for margin in MARGINS}
+    if math.prod(weights[margin].count() for margin in MARGINS) > LOCAL_CELLS:
+        return _rates_in_rounds(cells, weights, keep)
+    margins = [weights[margin].collect() for margin in MARGINS]
+    places = [{row.value: i for i, row in enumerate(rows)} for rows in margins]
+    found = [(tuple(own[row[m]] for own, m in zip(places, MARGINS)), row) for row in cells.collect()]
+    rates = []
+    if found:
+        table = np.zeros([len(own) for own in places])
+        for at, row in found:
+            table[at] = row.tokens
+        ceiling = table / (keep * table.sum())
+        fitted = rake(table, [np.array([row.weight for row in rows]) for rows in margins], ceiling=ceiling)
+        rates = [(*[row[m] for m in MARGINS], float(fitted[at] / ceiling[at])) for at, row in found]
+    return cells.sparkSession.createDataFrame(rates, "source string, lang string, topic string, rate double")
+
+
+def _rates_in_rounds(cells: DataFrame, weights: dict[str, DataFrame], keep: float, tolerance: float = 1e-3, rounds: int = 1000) -> DataFrame:
+    """What ``rake`` does, for any number of cells; ends when a round moves less than ``tolerance`` of the budget."""
+    budget = keep * cells.agg(F.sum("tokens")).first()[0]
+    wanted = {margin: _wanted(weights[margin], budget) for margin in MARGINS}
+    cells = cells.withColumn("rate", F.lit(float(keep)))
+    for _ in range(rounds):
+        cells = cells.withColumn("before", F.col("rate"))
+        for margin in MARGINS:
+            cells = _scaled(cells, margin, wanted[margin]).checkpoint()
+        if cells.agg(F.sum(F.col("tokens") * F.abs(F.col("rate") - F.col("before")))).first()[0] < tolerance * budget:
+            break
+    return cells.select(*MARGINS, "rate")
 
-def sampling_rates(cells: DataFrame, targets: dict[str, dict[str, float]], keep: float) -> list[tuple]:
-    """Rows of source, language, topic and probability for the pooled values that ``targets`` name.
 
-    They draw the part ``keep`` of all tokens, and no document twice. Their number is bounded by the targets, whatever the corpus holds.
-    """
-    pooled = [_pooled(margin, targets) for margin in MARGINS]
-    rows = cells.groupBy(*pooled).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").collect()
-    if not rows:
-        return []
-    values = [[*targets[margin], REST] for margin in MARGINS]
-    places = [{value: i for i, value in enumerate(own)} for own in values]
-    table = np.zeros([len(own) for own in values])
-    for row in rows:
-        table[tuple(places[i][row[i]] for i in range(len(MARGINS)))] = row.tokens
-    shares = [np.array([*targets[margin].values(), max(0.0, 1 - sum(targets[margin].values()))]) for margin in MARGINS]
-    ceiling = table / (keep * table.sum())
-    rates = np.divide(rake(table, shares, ceiling=ceiling), ceiling, out=np.zeros_like(table), where=table > 0)
-    return [(*row[: len(MARGINS)], float(rates[tuple(places[i][row[i]] for i in range(len(MARGINS)))])) for row in rows]
-
-
-def _pooled(margin: str, targets: dict[str, dict[str, float]]) -> Column:
-    named = F.col(margin).isin(list(targets[margin]))
-    return F.when(named, F.col(margin)).otherwise(REST).alias(f"{margin}_pool")
+def _wanted(weights: DataFrame, budget: float) -> DataFrame:
+    """The tokens ``wanted`` of each value: in proportion to its weight, but never more than it has."""
+    scale = 0.0
+    while True:
+        full = F.col("weight") * scale >= F.col("has")
+        given, left = weights.agg(F.sum(F.when(full, F.col("has")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
+        if left <= 0 or (budget - given) / left <= scale * (1 + 1e-9):
+            return weights.select("value", F.least(F.col("weight") * scale, "has").alias("wanted"))
+        scale = (budget - given) / left
+
+
+def _scaled(cells: DataFrame, margin: str, wanted: DataFrame) -> DataFrame:
+    """``cells`` with the rates of each value of ``margin`` scaled to what is wanted of it, up to 1."""
+    given = F.col("tokens") * F.col("rate")
+    sums = cells.groupBy(F.col(margin).alias("at")).agg(
+        F.sum(given).alias("now"), F.sum(F.when(F.col("rate") < 1, 0.0).otherwise(given)).alias("whole")
+    )
+    # Only cells below 1 can give more.
+    held = F.when((F.col("wanted") <= F.col("now")) | (F.col("whole") >= F.col("now")), 0.0).otherwise(F.col("whole"))
+    factor = F.coalesce(F.try_divide(F.col("wanted") - held, F.col("now") - held), F.lit(0.0))
+    factors = sums.join(wanted, F.col("at").eqNullSafe(F.col("value"))).select("at", factor.alias("factor"))
+    scaled = cells.join(factors, F.col(margin).eqNullSafe(F.col("at")))
+    return scaled.select(*MARGINS, "tokens", F.least(F.col("rate") * F.col("factor"), F.lit(1.0)).alias("rate"), "before")
 
 
 def drawing_probabilities(
@@ -129,13 +159,12 @@ def drawing_probabilities(
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. ``targets`` maps
     ``source``, ``lang`` and ``topic`` to the share of tokens of each value; nulls and
     values not named there share the rest. Without targets, shares follow the
-    corpus to the ``power``. The part ``keep`` of all tokens is drawn; a value too rare
+    corpus to the ``power``, each value and null by itself. The part ``keep`` of all tokens is drawn; a value too rare
     for its share of that is taken whole. Returns the row as a struct ``row`` beside ``source``,
     ``lang``, ``topic``, ``tokens``, ``probability`` and ``drawn``. Empty texts hold no
     tokens, so no target speaks against them: they get the rate of their cell, or 1.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     marked = docs.select(
         F.struct("*").alias("row"),
         "source",
@@ -143,12 +172,13 @@ def drawing_probabilities(
         text_topic(F.coalesce("text", F.lit(""))).alias("topic"),
         token_estimate(docs["text"]).alias("tokens"),
     )
-    cells = marked.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    targets = targets or tempered_targets(cells, power)
-    pools = [f"{margin}_pool" for margin in MARGINS]
-    kinds = ", ".join(f"{pool} string" for pool in pools)
-    rates = spark.createDataFrame(sampling_rates(cells, targets, keep), f"{kinds}, rate double")
-    marked = marked.select("*", *[_pooled(margin, targets) for margin in MARGINS]).join(F.broadcast(rates), pools, "left")
+    keys = {m: F.when(F.col(m).isin(list(targets[m])), F.col(m)) if targets else F.col(m) for m in MARGINS}
+    cells = marked.groupBy(*[key.alias(m) for m, key in keys.items()]).agg(F.sum("tokens").alias("tokens"))
+    cells = cells.where("tokens > 0").checkpoint()
+    weights = {m: target_weights(cells, m, targets[m] if targets else None, power) for m in MARGINS}
+    rates = sampling_rates(cells, weights, keep).select(*[F.col(m).alias(f"{m}_key") for m in MARGINS], "rate")
+    same_cell = [key.eqNullSafe(F.col(f"{m}_key")) for m, key in keys.items()]
+    marked = marked.join(sized_broadcast(rates), same_cell, "left")
     # The top 53 bits of a hash as a number in [0, 1).
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / F.lit(float(1 << 53))
     probability = F.coalesce("rate", F.lit(1.0))

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from eventsmith.llm import mixing
 from eventsmith.llm.mixing import MARGINS, drawing_probabilities, mix, rake
 
 
@@ -44,6 +45,25 @@ def test_a_rare_cell_lowers_no_other(spark):
     assert rows.where("source = 'rare'").first().probability > 0.999
 
 
+def test_every_source_has_its_own_target(spark):
+    docs = spark.range(6000).selectExpr(
+        "id AS doc_id", "'some words' AS text", "'en' AS lang", "if(id < 3000, concat('site', id % 300), 'large') AS source"
+    )
+    rates = drawing_probabilities(docs).groupBy(F.col("source") == "large").agg(F.min("probability"), F.max("probability")).collect()
+    (_, small, most), (_, large, _) = sorted(rates)
+    assert most - small < 1e-6 and small > 2 * large
+
+
+def test_large_tables_are_raked_alike(spark, monkeypatch):
+    rows = [("a", "en", "t", 900), ("a", None, "t", 300), ("b", "en", "t", 90), ("b", None, "t", 30), (None, "en", "t", 1)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    weights = {m: mixing.target_weights(cells, m, None, 0.7) for m in MARGINS}
+    here = {r[:3]: r.rate for r in mixing.sampling_rates(cells, weights, 0.5).collect()}
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    spread = {r[:3]: r.rate for r in mixing.sampling_rates(cells, weights, 0.5).collect()}
+    assert here.keys() == spread.keys() and all(abs(here[cell] - spread[cell]) < 0.01 for cell in here)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert mix(spark.createDataFrame([], schema)).count() == 0
