@@ -32,10 +32,14 @@ SAMPLE_PAGES = 300
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml".split()
 )
+#: Inline elements that repeat a formula in another notation, which is not shown.
+NOTATION = {"annotation", "annotation-xml"}
 #: Elements whose text is never shown as text of the page.
-SILENT = set("head script style noscript template svg math iframe object canvas audio video select textarea button title".split())
+SILENT = set("head script style noscript template svg iframe object canvas audio video select textarea button title".split())
 #: An opening tag of the first kind ends an open element of the second.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -78,7 +82,7 @@ class PageTree(HTMLParser):
         self.nodes = [Node("", -1, 0, False, False, False)]
         self.open = [0]
         self.pieces: list[str] = []
-        self.links = self.link_chars = 0
+        self.links = self.link_chars = self.notations = 0
         self.feed(html)
         self.close()
         self._end_run()
@@ -116,11 +120,12 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.links += tag == "a"
-            if tag == "br":
+            self.notations += tag in NOTATION
+            if tag in ("br", "mtd"):
                 self.pieces.append(" ")
             return
         self._end_run()
-        self.links = 0
+        self.links = self.notations = 0
         if tag in VOID:
             return
         self._close({"p"}, SCOPES)
@@ -132,16 +137,20 @@ class PageTree(HTMLParser):
         self.open.append(self._add(tag, words))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in NOTATION:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
+            self.notations = 0 if tag == "math" else max(0, self.notations - (tag in NOTATION))
         elif tag not in VOID:
             self._end_run()
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.notations:
+            return
         self.pieces.append(data)
         if self.links:
             self.link_chars += len(data)

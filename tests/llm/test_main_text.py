@@ -34,6 +34,12 @@ def test_text_around_the_article_goes(spark, trees):
     assert [r[0] for r in pages.select(mt.main_text(pages.html, trees)).collect()] == [TEXT, TEXT, "", "", "", "<"]
 
 
+def test_formulas_stay_in_their_paragraph():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E=m</annotation></semantics></math>"
+    page = mt.PageTree(f"<p>So {formula} holds.</p><p>{formula}</p>")
+    assert page.main_text(np.ones(len(page.nodes))) == "So E=m holds.\nE=m"
+
+
 def test_kept_nodes_hold_together():
     page = mt.PageTree("<div><p>a</p><p>b</p></div><div><p>c</p></div>")
     score = {"a": 3.0, "b": -1.0, "c": 1.0}
