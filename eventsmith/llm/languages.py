@@ -24,7 +24,6 @@ BUCKETS = 1 << 16
 #: Trigrams that are taken to be in one language.
 STRETCH = 24
 ROUNDS = 8
-MAX_LANGUAGES = 3
 #: Documents of each language that a model is fitted on, about.
 SAMPLE_DOCS = 2000
 #: Log-probabilities held at a time.
@@ -119,12 +118,20 @@ def language_shares(texts: list[str], model: np.ndarray) -> np.ndarray:
     shares, _ = _fit(likely, top, first, doc, np.ones((len(texts), len(model))))
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, best_score = np.zeros_like(shares), np.full(len(texts), -np.inf)
-    for n in range(1, min(MAX_LANGUAGES, len(model)) + 1):
-        fitted, fit = _fit(likely, top, first, doc, (rank < n).astype(float))
-        # Two more parameters for each language: which it is, and its share.
-        score = fit - (n - 1) * (np.log(sizes + 1) + np.log(len(model)) + 3)
-        better = score > best_score
-        best[better], best_score[better] = fitted[better], score[better]
+    # Two more parameters for each language: which it is, and its share.
+    penalty = np.log(sizes + 1) + np.log(len(model)) + 3
+    # No mixture is likelier than each stretch in its best language.
+    most = np.add.reduceat(top, first)
+    for n in range(1, len(model) + 1):
+        left = most - (n - 1) * penalty > best_score
+        if not left.any():
+            break
+        part, size = left[doc], sizes[left]
+        fitted, fit = _fit(likely[part], top[part], np.cumsum(size) - size, np.repeat(np.arange(len(size)), size), (rank[left] < n).astype(float))
+        score = fit - (n - 1) * penalty[left]
+        better = score > best_score[left]
+        at = np.flatnonzero(left)[better]
+        best[at], best_score[at] = fitted[better], score[better]
     return best
 
 

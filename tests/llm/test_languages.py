@@ -29,6 +29,16 @@ def test_mixed_and_odd_texts(spark, data_root):
             assert (r.g.lang, len(r.g.langs)) == (r.want, int(r.want != "und"))
 
 
+def test_a_text_in_four_languages_keeps_them_all(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    langs, model = learn_languages(docs, 100)
+    pure = docs.where("length(text) > 1500").groupBy("lang").agg(F.min("text").alias("text")).where("lang IS NOT NULL").orderBy("lang").limit(4).collect()
+    frame = spark.createDataFrame([("\n".join(r.text[:1500] for r in pure),)], "text string")
+    guess = frame.select(guess_languages(frame.text, langs, model).alias("g")).first().g
+    assert len(pure) == 4 and sorted(guess.langs) == [r.lang for r in pure]
+    assert all(abs(share - 0.25) < 0.05 for share in guess.shares)
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     langs, model = learn_languages(empty)
