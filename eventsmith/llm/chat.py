@@ -77,7 +77,8 @@ def format_conversations(turns: DataFrame, template: Template = TEMPLATE) -> Dat
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are taken by their
     number, equal ones by role and text, and those without a number first; a
-    null role or text is empty. The segments of a conversation, one after another, are its training
+    null role or text is empty. Turns without a ``conv_id`` belong to no known
+    conversation and are left out. The segments of a conversation, one after another, are its training
     text. ``in_order`` is false for a turn whose role may not follow the one
     before it; such turns are written all the same. The rows of a conversation
     stay together and sorted, and are streamed, so a long conversation takes no
