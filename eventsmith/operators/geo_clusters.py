@@ -3,8 +3,8 @@
 Cells are placed on the unit sphere (x, y, z from latitude and longitude),
 so that distance does not break at the antimeridian or shrink toward the
 poles, and clustered with Spark ML's distributed k-means (k-means||
-initialisation). Cells with a NaN coordinate have no position and are left
-out. The cell table is a reference table that does not grow with traffic.
+initialisation). Cells with a NaN coordinate, a latitude beyond 90 or a
+longitude beyond 180 degrees have no position and are left out. The cell table is a reference table that does not grow with traffic.
 """
 
 from __future__ import annotations
