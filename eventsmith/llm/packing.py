@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, batched, count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from eventsmith.llm.byte_level import SETTLED, rank_encoding, token_ranks
 from eventsmith.tables import load
 from eventsmith.workers import ship_package
 
@@ -33,6 +36,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: White space as the tokenizer sees it ends every word and is part of none.
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: What the tokenizer takes as a word of its own within a word.
+WORD_PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Characters of a text that are split into words at a time.
 BLOCK_CHARS = 1 << 18
 #: A task forgets the words it has seen when they have this many characters.
@@ -44,18 +49,31 @@ PIECES = "doc_id {key}, start long, length long, ids binary, doc_tokens long, se
 
 
 class WordEncoder:
-    """Token ids of whole texts as bytes, for a tokenizer that drops white space. Repeated words are encoded once."""
+    """Token ids of whole texts as bytes, for a lower-case BPE that drops white space and marks the ends of words.
+
+    Repeated words are encoded once.
+    """
 
     def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        # No word holds white space, so a space can stand for its end, and a line feed can part it from the next.
+        ranks = token_ranks(self.tokenizer, "</w>")
+        self.ranks, self.line_feed = rank_encoding(ranks, "[^ \\n]+ |\\n"), ranks[b"\n"]
         self.known: dict[str, bytes] = {}
         self.known_chars = 0
 
     def _learn(self, words: list[str]) -> None:
-        for word, encoding in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-            self.known_chars += len(word)
+        plain = [word for word in words if SETTLED.fullmatch(word) and "<|" not in word]
+        lower = unicodedata.normalize("NFC", "".join([f"{word}\n" for word in plain])).replace("Σ", "σ").lower()
+        ids = self.ranks.encode_to_numpy(WORD_PART.sub(r"\g<0> ", lower)).astype("<u4")
+        start = 0
+        for word, end in zip(plain, np.flatnonzero(ids == self.line_feed).tolist()):
+            self.known[word] = ids[start:end].tobytes()
+            start = end + 1
+        # Names of special tokens and rare scripts are left to the tokenizer itself.
+        for word in set(words).difference(plain):
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self.known_chars += sum(map(len, words))
 
     def encode(self, text: str) -> bytes:
         parts, start = [], 0
@@ -63,7 +81,8 @@ class WordEncoder:
             last = WORD.match(text, start + BLOCK_CHARS)  # a block ends where a word does
             end = last.end() if last else start + BLOCK_CHARS
             words = WORD.findall(text, start, end)
-            self._learn(list(set(words).difference(self.known)))
+            if new := list(set(words).difference(self.known)):
+                self._learn(new)
             parts.append(b"".join(map(self.known.__getitem__, words)))
             start = end
             if self.known_chars > MAX_KNOWN_CHARS:

@@ -21,8 +21,8 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +33,20 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from eventsmith.llm.byte_level import SETTLED, rank_encoding, token_ranks
 from eventsmith.operators.lookups import sized_broadcast
 from eventsmith.tables import load, new_output_path
 from eventsmith.workers import ship_package
 
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: How the first tokenizer cuts a text into words.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: What the second tokenizer writes for a space, so a text that holds it cannot be told from one with a space.
 SPACE_MARK = "▁"
 #: Words start at a space or line feed that follows something else than white space.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 #: A task forgets its words when they have this many characters.
-MAX_KNOWN_CHARS = 2_000_000
+MAX_KNOWN_CHARS = 4_000_000
 #: ``same`` lists ids of the first vocabulary that are linked to their like; ``other`` all other links. ``n`` is how often.
 ALIGNED = (
     "n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -51,18 +54,9 @@ ALIGNED = (
 )
 
 
-def _byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: printable ones for themselves."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
+class Word(NamedTuple):
+    """A word's tokens and the links between them: the ids in ``same`` with their like, and ``other`` pairs."""
 
-
-@dataclass(frozen=True)
-class Word:
-    """A word's tokens and the links between them. ``fits`` is false if some token does not give its bytes back."""
-
-    fits: bool
     n_a: int
     n_b: int
     n_groups: int
@@ -75,12 +69,12 @@ class Aligner:
     """Aligns texts tokenized by a byte-level BPE (A) and by a BPE of space-marked pieces (B)."""
 
     def __init__(self, first_path: str, second_path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.first = Tokenizer.from_file(first_path)
-        self.first.encode_special_tokens = True
+        self.tokenizer = Tokenizer.from_file(first_path)
+        self.tokenizer.encode_special_tokens = True
+        ranks = token_ranks(self.tokenizer)
+        self.first = rank_encoding(ranks, PATTERN)
         self.second = SentencePieceProcessor(model_file=second_path)
-        values = _byte_values()
-        self.first_bytes = {i: bytes(values[c] for c in token) for token, i in self.first.get_vocab(with_added_tokens=False).items() if set(token) <= values.keys()}
+        self.first_bytes = {i: text for text, i in ranks.items()}
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any("\n" in piece or SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
             raise ValueError("the second vocabulary has pieces that reach over the end of a word")
@@ -88,45 +82,56 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        # Where two pieces have the same bytes, the written one is used before the one for a single byte.
-        ids = {text: i for i, text in reversed(list(enumerate(self.second_bytes)))}
+        # A byte's own piece is only used where no written piece has the same text.
+        ids = {text: i for i, text in enumerate(self.second_bytes) if self.second.is_byte(i)}
         ids |= {text: i for i, text in enumerate(self.second_bytes) if not self.second.is_byte(i)}
         #: For each id of the first vocabulary, the id of the second that has the same bytes, or -1.
-        self.alike = np.full(max(self.first_bytes) + 1, -1)
-        for a, text in self.first_bytes.items():
-            self.alike[a] = ids.get(text, -1)
-        self.alike = self.alike.tolist()
+        self.alike = [ids.get(self.first_bytes.get(a), -1) for a in range(max(self.first_bytes) + 1)]
+        self.alike_groups = [f"{a}|{b}" for a, b in enumerate(self.alike)]
         self.known: dict[str, Word] = {}
         self.known_chars = 0
 
-    def _word(self, word: str, a: list[int], b: list[int]) -> Word:
-        a_texts, b_texts = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        text = word.encode()
-        if b"".join(a_texts) != text or b"".join(b_texts) != text:
-            return Word(False, 0, 0, 0, "", (), ())
-        a_ends, b_ends = list(accumulate(map(len, a_texts))), list(accumulate(map(len, b_texts)))
-        links, groups = [], []
+    def _word(self, a: list[int], b: list[int]) -> Word:
+        if [self.alike[i] for i in a] == b:
+            return Word(len(a), len(b), len(a), ";".join([self.alike_groups[i] for i in a]), tuple(a), ())
+        a_ends = list(accumulate([len(self.first_bytes[i]) for i in a]))
+        b_ends = list(accumulate([len(self.second_bytes[i]) for i in b]))
+        same, other, groups = [], [], []
         i = j = a_from = b_from = 0
         while i < len(a):
-            links.append((a[i], b[j]))
+            if self.alike[a[i]] == b[j]:
+                same.append(a[i])
+            else:
+                other.append((a[i], b[j]))
             a_end, b_end = a_ends[i], b_ends[j]
             i += a_end <= b_end
             j += b_end <= a_end
             if a_end == b_end:
                 groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
                 a_from, b_from = i, j
-        same = tuple(x for x, y in links if self.alike[x] == y)
-        other = tuple((x, y) for x, y in links if self.alike[x] != y)
-        return Word(True, len(a), len(b), len(groups), ";".join(groups), same, other)
-
-    def _learn(self, words: list[str]) -> None:
-        a = [encoding.ids for encoding in self.first.encode_batch(words, add_special_tokens=False)]
+        return Word(len(a), len(b), len(groups), ";".join(groups), tuple(same), tuple(other))
+
+    def _learn(self, words: list[str]) -> bool:
+        """Align new words of one text; false if the second tokens do not give their bytes back."""
+        # Tokenized side by side, which takes less time. White space that ends a text must not meet another word.
+        words.sort(key=str.isspace)
+        text = "".join(words)
+        whole = text.encode()
+        a = self.first.encode_ordinary(text) if SETTLED.fullmatch(text) else self.tokenizer.encode(text, add_special_tokens=False).ids
         # The second tokenizer puts a space before what it is given, unless that is nothing.
-        b = self.second.encode([word.removeprefix(" ") for word in words], num_threads=1)
-        for word, a_ids, b_ids in zip(words, a, b):
-            b_ids = (b_ids or [self.second.piece_to_id(SPACE_MARK)]) if word[0] == " " else b_ids[1:]
-            self.known[word] = self._word(word, a_ids, b_ids)
-            self.known_chars += len(word)
+        b = self.second.encode(text[1:]) or [self.second.piece_to_id(SPACE_MARK)] if text[0] == " " else self.second.encode(text)[1:]
+        b_texts = [self.second_bytes[i] for i in b]
+        if b"".join(b_texts) != whole:
+            return False
+        ends = np.cumsum([len(word.encode()) for word in words])
+        a_at = np.searchsorted(np.cumsum([len(self.first_bytes[i]) for i in a]), ends).tolist()
+        b_at = np.searchsorted(np.cumsum(list(map(len, b_texts))), ends).tolist()
+        i = j = 0
+        for word, a_last, b_last in zip(words, a_at, b_at):
+            self.known[word] = self._word(a[i : a_last + 1], b[j : b_last + 1])
+            i, j = a_last + 1, b_last + 1
+        self.known_chars += len(text)
+        return True
 
     def align(self, text: str) -> tuple:
         """The values of ``ALIGNED``, with lists for its arrays; zeros for a text that the tokens do not give back."""
@@ -137,24 +142,13 @@ class Aligner:
         if self.known_chars > MAX_KNOWN_CHARS:
             self.known.clear()
             self.known_chars = 0
-        counts = Counter(words)
-        if new := [word for word in counts if word not in self.known]:
-            self._learn(new)
-        n_a = n_b = n_groups = 0
-        same, other = Counter(), Counter()
-        for word, n in counts.items():
-            found = self.known[word]
-            if not found.fits:
-                return nothing
-            n_a += n * found.n_a
-            n_b += n * found.n_b
-            n_groups += n * found.n_groups
-            for a in found.same:
-                same[a] += n
-            for pair in found.other:
-                other[pair] += n
-        groups = ";".join([self.known[word].groups for word in words])
-        return n_a, n_b, n_groups, same.total() + other.total(), groups, list(same.items()), [(*pair, n) for pair, n in other.items()]
+        new = list(set(words).difference(self.known))
+        if new and not self._learn(new):
+            return nothing
+        n_a, n_b, n_groups, groups, same, other = zip(*[self.known[word] for word in words])
+        same, other = Counter(chain.from_iterable(same)), Counter(chain.from_iterable(other))
+        links = [(*pair, n) for pair, n in other.items()]
+        return sum(n_a), sum(n_b), sum(n_groups), same.total() + other.total(), ";".join(groups), list(same.items()), links
 
 
 def aligned_tokens(text: Column, first_path: str, second_path: str) -> Column:
