@@ -46,7 +46,9 @@ SPACE_MARK = "▁"
 #: Words start at a space or line feed that follows something else than white space.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 #: A task forgets its words when they have this many characters.
-MAX_KNOWN_CHARS = 4_000_000
+MAX_KNOWN_CHARS = 2_000_000
+#: Texts that a task aligns before it sends them on.
+BATCH_TEXTS = 256
 #: ``same`` lists ids of the first vocabulary that are linked to their like; ``other`` all other links. ``n`` is how often.
 ALIGNED = (
     "n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -173,7 +175,8 @@ def aligned_tokens(text: Column, first_path: str, second_path: str) -> Column:
     @F.arrow_udf(schema)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = Aligner(first_path, second_path)
-        for texts in batches:
+        # The groups of a text are several times as long as the text.
+        for texts in (batch.slice(start, BATCH_TEXTS) for batch in batches for start in range(0, len(batch), BATCH_TEXTS)):
             columns = list(zip(*[aligner.align(text.as_py()) for text in texts])) or [()] * len(kinds)
             plain = [pa.array(c, f.type) for c, f in zip(columns[:5], kinds)]
             lists = [structs(list(c), f.type) for c, f in zip(columns[5:], list(kinds)[5:])]
