@@ -14,6 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+AREAS = "cell_id INT, latitude DOUBLE, longitude DOUBLE, area INT, area_latitude DOUBLE, area_longitude DOUBLE"
+
 
 def _unit_vector(cells: DataFrame) -> DataFrame:
     lat = F.radians(F.col("latitude"))
@@ -33,6 +35,8 @@ def cluster_cells(cells: DataFrame, k: int = 50, seed: int = 7, max_iter: int =
     positioned = cells.filter(
         ~F.isnan("latitude") & ~F.isnan("longitude") & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
     )
+    if positioned.isEmpty():
+        return cells.sparkSession.createDataFrame([], AREAS)
     vectors = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(_unit_vector(positioned))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="area").fit(vectors)
     assigned = model.transform(vectors)

@@ -82,12 +82,12 @@ def dedup_events(events: DataFrame) -> DataFrame:
 def events_per_local_day(events: DataFrame) -> DataFrame:
     """Events per canonical reporting zone and local calendar day.
 
-    A zone that cannot end a timestamp text is not a zone id and gives a null date.
+    A zone that cannot end a timestamp text, or holds white space, is not a zone id and gives a null date.
     """
     zoned = events.filter(F.col("event_time").isNotNull()).select(
         canonical_timezone("time_zone").alias("zone"), F.timestamp_millis("event_time").alias("instant")
     )
-    known = (F.trim("zone") != "") & F.concat(F.lit("2000-01-01 00:00:00 "), F.col("zone")).try_cast("timestamp").isNotNull()
+    known = F.col("zone").rlike(r"\A[!-~]+\z") & F.concat(F.lit("2000-01-01 00:00:00 "), F.col("zone")).try_cast("timestamp").isNotNull()
     local_date = F.when(known, F.to_date(F.from_utc_timestamp("instant", F.col("zone"))))
     return zoned.groupBy("zone", local_date.alias("local_date")).agg(F.count(F.lit(1)).alias("events"))
 

@@ -134,6 +134,11 @@ def campaign(url: Column) -> Column:
     return F.nullif(F.regexp_extract(query, "&utm_campaign=([^&]*)", 1), F.lit(""))
 
 
+def is_checkout(url: Column) -> Column:
+    """Whether the URL's path contains ``/checkout/``."""
+    return F.regexp_extract(url, "^[^?#]*", 0).contains("/checkout/")
+
+
 def campaign_conversions(events: DataFrame, gap: int = 1800, bucket_seconds: int = 600) -> DataFrame:
     """Sessions, users and checkouts per site and marketing campaign.
 
@@ -143,9 +148,8 @@ def campaign_conversions(events: DataFrame, gap: int = 1800, bucket_seconds: int
     """
     url = F.col("url")
     named = F.when(campaign(url).isNotNull(), F.struct("time_stamp", campaign(url).alias("campaign")))
-    paid = F.regexp_extract(url, "^[^?#]*", 0).contains("/checkout/")
     _, fragments = _fragments(
-        sessionizable(events), gap, bucket_seconds, {"first_campaign": F.min(named), "converted": F.max(paid)}
+        sessionizable(events), gap, bucket_seconds, {"first_campaign": F.min(named), "converted": F.max(is_checkout(url))}
     )
     sessions = fragments.groupBy(*USER_KEY, "session").agg(
         F.min("first_campaign")["campaign"].alias("campaign"), F.max("converted").cast("int").alias("converted")
@@ -155,3 +159,38 @@ def campaign_conversions(events: DataFrame, gap: int = 1800, bucket_seconds: int
     ).groupBy("site_id", "campaign").agg(
         F.sum("sessions").alias("sessions"), F.count(F.lit(1)).alias("users"), F.sum("converted").alias("converted")
     )
+
+
+def peak_sessions(sessions: DataFrame) -> DataFrame:
+    """Most sessions of a site open at the same second of each UTC day, and the first such second.
+
+    A session is open from its first to its last second. Openings and closings
+    are added up per second, so a day of any site has at most one row for each
+    of its seconds to order, and only the balance of each day is carried on.
+    """
+    day_s = 86_400
+    start, end = F.col("session_start").cast("bigint"), F.col("session_end").cast("bigint")
+
+    def change(second: Column, by: int) -> Column:
+        return F.struct(second.alias("second"), F.lit(by).alias("change"))
+
+    # Each day of a session needs a row, even if nothing changes on it.
+    midnights = F.transform(F.sequence(F.floor(start / day_s), F.floor(end / day_s)), lambda day: change(day * day_s, 0))
+    turns = F.array(change(start, 1), change(end + 1, -1))
+    changes = (
+        sessions.select("site_id", F.explode(F.concat(turns, midnights)).alias("at"))
+        .groupBy("site_id", "at.second")
+        .agg(F.sum("at.change").alias("change"))
+        .withColumn("day", F.floor(F.col("second") / day_s))
+    )
+    in_day = Window.partitionBy("site_id", "day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = (
+        changes.withColumn("open", F.sum("change").over(in_day))
+        .groupBy("site_id", "day")
+        .agg(F.max(F.struct("open", (-F.col("second")).alias("back"))).alias("peak"), F.sum("change").alias("balance"))
+    )
+    earlier = Window.partitionBy("site_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    most = F.col("peak.open") + F.coalesce(F.sum("balance").over(earlier), F.lit(0))
+    day = F.date_from_unix_date(F.col("day").cast("int"))
+    peak_time = (-F.col("peak.back")).cast("int")
+    return peaks.select("site_id", day.alias("day"), most.alias("sessions"), peak_time.alias("peak_time")).filter("sessions > 0")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsmith.operators import sessions, web_reports
+from eventsmith.operators import attribution, sessions, web_reports
 from eventsmith.operators.web_events import EVENT_SCHEMA, judged_lines, lenient_lines, line_rejects, normalize_web_events, web_events
 from eventsmith.session import require_utc, require_zone
 from eventsmith.streaming import site_report
@@ -99,6 +99,16 @@ def site_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return site_report.current(spark, table)
 
 
+def checkout_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    """Each checkout with the campaign that last brought its user."""
+    return attribution.checkout_last_touch(events_of(spark, root))
+
+
+def site_peak_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Most visitor sessions open at once, per site and day."""
+    return sessions.peak_sessions(sessions.sessionize(events_of(spark, root)))
+
+
 def site_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
     return web_reports.site_daily_unique_users(events_of(spark, root))
 
@@ -424,3 +434,35 @@ SELECT site_id, CAST(make_timestamp(CAST(time_stamp AS BIGINT) * 1000000) AS DAT
        count(DISTINCT CAST(landed_at AS DATE)) AS revisions, max(CAST(landed_at AS DATE)) AS last_batch
 FROM {_UTC_EVENTS} WHERE time_stamp IS NOT NULL GROUP BY site_id, day
 """
+
+CHECKOUT_LAST_TOUCH_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT {EVENT_COLUMNS_SQL}, contains(regexp_extract(url, '^[^?#]*'), '/checkout/') AS paid,
+         nullif(regexp_extract('&' || regexp_extract(url, '^[^?#]*[?]([^#]*)', 1), '&utm_campaign=([^&]*)', 1), '') AS campaign
+  FROM {_UTC_EVENTS} WHERE user_id <> '' AND time_stamp IS NOT NULL
+),
+t AS (
+  SELECT site_id, user_id, time_stamp AS touch_time, min(campaign) AS campaign
+  FROM e WHERE campaign IS NOT NULL GROUP BY ALL
+)
+SELECT e.site_id, e.user_id, url, time_stamp, touch_time, t.campaign
+FROM (SELECT * FROM e WHERE paid) AS e
+ASOF LEFT JOIN t ON e.site_id = t.site_id AND e.user_id = t.user_id AND e.time_stamp > t.touch_time
+"""
+
+SITE_PEAK_VISITORS_SQL = f"""
+WITH s AS ({USER_SESSIONS_SQL}),
+-- The most sessions of a day are open at its first second or when one begins.
+seconds AS (
+  SELECT DISTINCT site_id, unnest(list_append(list_transform(range(session_start // 86400, session_end // 86400 + 1),
+                                                             lambda d: d * 86400), session_start)) AS second
+  FROM s
+),
+counted AS (
+  SELECT k.site_id, second, count(*) AS sessions
+  FROM seconds k JOIN s ON k.site_id = s.site_id AND second BETWEEN session_start AND session_end GROUP BY ALL
+)
+SELECT site_id, CAST(make_timestamp(second // 86400 * 86400000000) AS DATE) AS day, max(sessions) AS sessions,
+       CAST(arg_max(second, (sessions, -second)) AS INTEGER) AS peak_time
+FROM counted GROUP BY site_id, day
+"""

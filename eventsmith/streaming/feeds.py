@@ -17,13 +17,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventsmith.operators.deliveries import csv_outcomes, ingestible
 from eventsmith.operators.network import EVENT_COLUMNS, enrich_events
 from eventsmith.operators.web_events import EVENT_SCHEMA, WEB_EVENT_COLUMNS, line_rejects, normalizer_for, web_events
 from eventsmith.session import require_utc, require_zone
-from eventsmith.streaming.batches import append_batch, batch_writer, read_batches
+from eventsmith.streaming.batches import append_batch, batch_writer, read_batches, read_or_empty
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +32,14 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 
 DELIVERY_SCHEMA = "file_path STRING, data_source STRING, content BINARY"
 
+# What the tables that the jobs below write in micro-batches hold.
+DATED_EVENTS = f"{EVENT_SCHEMA}, day DATE"
+SITE_WINDOWS = "site_id STRING, window_start TIMESTAMP, events BIGINT, clicks BIGINT"
+USER_WINDOWS = "site_id STRING, window_start TIMESTAMP, user_id STRING, events BIGINT"
+REJECT_COUNTS = "reason STRING, lines BIGINT"
+CELL_WINDOWS = "cell_id INT, window_start TIMESTAMP, event_id BIGINT"
+INGESTED = f"file_path STRING, record_no INT, reason STRING, {EVENT_SCHEMA}"
+
 NETWORK_EVENT_SCHEMA = (
     "event_id BIGINT, reason_code INT, cell_id INT, event_time BIGINT, user_id_seq BIGINT, "
     "subscriber STRING, srnti INT, technology STRING, time_zone STRING"
@@ -61,7 +69,8 @@ def read_network_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.parquet(folder).select(*EVENT_COLUMNS)
 
 
-def _start(writer, checkpoint: str, trigger_seconds: int, available_now: bool) -> StreamingQuery:
+def start_stream(writer: DataStreamWriter, checkpoint: str, trigger_seconds: int, available_now: bool) -> StreamingQuery:
+    """Start a query that runs every ``trigger_seconds``, or once over all that is there."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -96,7 +105,12 @@ def start_web_feed(
     _check_feed(spark, tz, source)
     events = web_events(read_feed_stream(spark, folder, max_files_per_trigger), tz=tz, source=source)
     writer = events.writeStream.format("parquet").option("path", output_path).outputMode("append")
-    return _start(writer, checkpoint, trigger_seconds, available_now)
+    return start_stream(writer, checkpoint, trigger_seconds, available_now)
+
+
+def streamed_events(spark: SparkSession, output_path: str) -> DataFrame:
+    """Web events that a stream has written to ``output_path``; none before its first micro-batch."""
+    return read_or_empty(spark, output_path, EVENT_SCHEMA)
 
 
 def start_event_compaction(spark: SparkSession, events_path: str, table: str, checkpoint: str) -> StreamingQuery:
@@ -110,12 +124,12 @@ def start_event_compaction(spark: SparkSession, events_path: str, table: str, ch
     events = spark.readStream.schema(EVENT_SCHEMA).parquet(events_path)
     dated = events.withColumn("day", F.to_date(F.timestamp_seconds("time_stamp")))
     writer = dated.writeStream.foreachBatch(lambda batch, batch_id: append_batch(batch, table, batch_id, by_day=True))
-    return _start(writer, checkpoint, 0, available_now=True)
+    return start_stream(writer, checkpoint, 0, available_now=True)
 
 
 def compacted_events(spark: SparkSession, table: str) -> DataFrame:
     """Web events of ``start_event_compaction`` with their ``day`` (null without a readable time)."""
-    return read_batches(spark, table).select(*WEB_EVENT_COLUMNS, F.col("day").cast("date").alias("day"))
+    return read_batches(spark, table, DATED_EVENTS).select(*WEB_EVENT_COLUMNS, "day")
 
 
 def start_web_feed_rejects(
@@ -130,7 +144,7 @@ def start_web_feed_rejects(
     require_utc(spark)
     rejects = line_rejects(read_feed_stream(spark, folder), keep=["file_name"])
     writer = rejects.writeStream.format("parquet").option("path", output_path).outputMode("append")
-    return _start(writer, checkpoint, trigger_seconds, available_now)
+    return start_stream(writer, checkpoint, trigger_seconds, available_now)
 
 
 def _start_partials(
@@ -142,7 +156,7 @@ def _start_partials(
     available_now: bool,
 ) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(batch_writer(table, step))
-    return _start(writer, checkpoint, trigger_seconds, available_now)
+    return start_stream(writer, checkpoint, trigger_seconds, available_now)
 
 
 def _window_start(seconds: Column, width: int, back: int = 0) -> Column:
@@ -175,7 +189,7 @@ def start_site_window_counts(
 def site_window_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current totals of ``start_site_window_counts``."""
     return (
-        read_batches(spark, table)
+        read_batches(spark, table, SITE_WINDOWS)
         .groupBy("site_id", "window_start")
         .agg(F.sum("events").cast("bigint").alias("events"), F.sum("clicks").cast("bigint").alias("clicks"))
     )
@@ -211,7 +225,7 @@ def start_sliding_active_users(
 def sliding_active_users(spark: SparkSession, table: str) -> DataFrame:
     """Current totals of ``start_sliding_active_users``."""
     return (
-        read_batches(spark, table)
+        read_batches(spark, table, USER_WINDOWS)
         .groupBy("site_id", "window_start")
         .agg(F.count_distinct("user_id").alias("users"), F.sum("events").cast("bigint").alias("events"))
     )
@@ -236,7 +250,7 @@ def start_reject_counts(
 
 
 def reject_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table).groupBy("reason").agg(F.sum("lines").cast("bigint").alias("lines"))
+    return read_batches(spark, table, REJECT_COUNTS).groupBy("reason").agg(F.sum("lines").cast("bigint").alias("lines"))
 
 
 def _cell_window_partials(events: DataFrame) -> DataFrame:
@@ -266,7 +280,7 @@ def start_cell_load_windows(
 
 def cell_load_windows(spark: SparkSession, table: str) -> DataFrame:
     return (
-        read_batches(spark, table)
+        read_batches(spark, table, CELL_WINDOWS)
         .groupBy("cell_id", "window_start")
         .agg(F.count_distinct("event_id").alias("events"))
     )
@@ -304,7 +318,7 @@ def start_dedup_web_events(
     before = spark.conf.get(STATE_STORE, None)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
-        return _start(writer, checkpoint, trigger_seconds, available_now)
+        return start_stream(writer, checkpoint, trigger_seconds, available_now)
     finally:
         if before is None:
             spark.conf.unset(STATE_STORE)
@@ -328,7 +342,7 @@ def start_network_enrich(
     events = read_network_stream(spark, folder, max_files_per_trigger)
     enriched = enrich_events(events, reasons, cells)
     writer = enriched.writeStream.format("parquet").option("path", output_path).outputMode("append")
-    return _start(writer, checkpoint, trigger_seconds, available_now)
+    return start_stream(writer, checkpoint, trigger_seconds, available_now)
 
 
 def start_delivery_ingest(
@@ -347,17 +361,17 @@ def start_delivery_ingest(
     """
     require_utc(files.sparkSession)
     writer = files.writeStream.foreachBatch(batch_writer(table, csv_outcomes))
-    return _start(writer, checkpoint, trigger_seconds, available_now)
+    return start_stream(writer, checkpoint, trigger_seconds, available_now)
 
 
 def ingested_events(spark: SparkSession, table: str) -> DataFrame:
     """Web events of ``start_delivery_ingest``, with the file each came from."""
-    return read_batches(spark, table).filter(F.col("reason").isNull()).select("file_path", *WEB_EVENT_COLUMNS)
+    return read_batches(spark, table, INGESTED).filter(F.col("reason").isNull()).select("file_path", *WEB_EVENT_COLUMNS)
 
 
 def ingest_rejects(spark: SparkSession, table: str) -> DataFrame:
     """Files and records that ``start_delivery_ingest`` set aside, with the reason."""
-    return read_batches(spark, table).filter(F.col("reason").isNotNull()).select("file_path", "record_no", "reason")
+    return read_batches(spark, table, INGESTED).filter(F.col("reason").isNotNull()).select("file_path", "record_no", "reason")
 
 
 def read_delivery_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

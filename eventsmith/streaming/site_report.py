@@ -13,7 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsmith.streaming.batches import append_batch, read_batches
+from eventsmith.streaming.batches import append_batch, read_batches, read_or_empty
+
+ADDED = "site_id STRING, day DATE, user_id STRING, events BIGINT, clicks BIGINT, landed_on DATE"
+REPORT = "site_id STRING, day DATE, events BIGINT, users BIGINT, clicks BIGINT, revisions BIGINT, last_batch DATE"
 
 
 def refresh(events: DataFrame, table: str, landed_on: date) -> None:
@@ -27,7 +30,7 @@ def refresh(events: DataFrame, table: str, landed_on: date) -> None:
         .withColumn("landed_on", F.lit(landed_on))
     )
     append_batch(added, f"{table}/added", batch_id, by_day=True)
-    stored = read_batches(spark, f"{table}/added")
+    stored = read_batches(spark, f"{table}/added", ADDED)
     touched = stored.filter(F.col("landed_on") == F.lit(landed_on)).select("day").distinct()
     report = (
         stored.join(F.broadcast(touched), "day")
@@ -45,7 +48,7 @@ def refresh(events: DataFrame, table: str, landed_on: date) -> None:
 
 def current(spark: SparkSession, table: str) -> DataFrame:
     """The report as it stands: per site and day its events, users, clicks, updates and latest delivery."""
-    versions = spark.read.parquet(f"{table}/report/batches")
+    versions = read_or_empty(spark, f"{table}/report/batches", f"{REPORT}, attempt BIGINT")
     newest = versions.groupBy("day").agg(F.max("attempt").alias("attempt"))
     return versions.join(F.broadcast(newest), ["day", "attempt"]).select(
         "site_id", "day", "events", "users", "clicks", "revisions", "last_batch"

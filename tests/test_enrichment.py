@@ -4,6 +4,7 @@ import json
 import math
 import os
 
+from eventsmith.operators import network
 from eventsmith.operators.lookups import flatten_cells, read_cell_json, read_reason_csv
 from eventsmith.operators.network import ENRICHED_COLUMNS, enrich_events
 
@@ -59,3 +60,10 @@ def test_enrichment_cases(spark, scratch):
     assert math.isnan(by_event[2][0]["latitude"]) and by_event[2][0]["accuracy"] is None
     accuracy = {r["rncId"]: r["accuracy"] for r in by_event[1]}
     assert accuracy == {7: 30.0, 70: None}
+
+
+def test_zone_names_with_white_space_have_no_local_day(spark):
+    zones = ["UTC", " UTC", "UTC ", "\tUTC", "UTC\n", "", " ", None, "est", "EST"]
+    events = spark.createDataFrame([(z, 1_709_251_200_000) for z in zones], "time_zone STRING, event_time BIGINT")
+    dated = {r.zone for r in network.events_per_local_day(events).where("local_date IS NOT NULL").collect()}
+    assert dated == {"UTC", "America/New_York"}

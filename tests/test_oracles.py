@@ -53,6 +53,8 @@ CASES = [
     (web.weekly_user_retention, web.WEEKLY_USER_RETENTION_SQL),
     (web.site_report_refresh, web.SITE_REPORT_REFRESH_SQL),
     (network.cell_day_kpis, network.CELL_DAY_KPIS_SQL),
+    (web.checkout_last_touch, web.CHECKOUT_LAST_TOUCH_SQL),
+    (web.site_peak_visitors, web.SITE_PEAK_VISITORS_SQL),
 ]
 
 
