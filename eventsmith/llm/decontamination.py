@@ -35,13 +35,20 @@ def _run(words: Column, start: Column, length: Column | int) -> Column:
 
 
 def _lookups(words: Column, width: int) -> Column:
-    """Runs of half a window, one after another: a window of ``width`` words holds one of them in full."""
+    """Runs of half a window, one after another: a window of ``width`` words holds one of them in full.
+
+    Each comes with the words ``around`` it, as far as such a window can reach.
+    """
     step = (width + 1) // 2
     starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - step, F.lit(step)))
-    return F.transform(
-        F.coalesce(starts, F.array().cast("array<int>")),
-        lambda start: F.struct(F.lit(width).alias("width"), start.alias("start"), _run(words, start, step).alias("run")),
-    )
+
+    def lookup(start: Column) -> Column:
+        # Word by word, as a slice would copy all words of a long text each time.
+        around = [F.get(words, start + place) for place in range(1 - step, width)]
+        run = F.concat_ws(" ", *around[step - 1 : 2 * step - 1])
+        return F.struct(F.lit(width).alias("width"), start.alias("start"), run.alias("run"), F.array(*around).alias("around"))
+
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lookup)
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
@@ -66,13 +73,17 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = benchmark_windows(items).cache()
     widths = sorted(row.width for row in windows.select("width").distinct().collect())  # 13 at most
     words = F.col("words")
-    chunks = [F.array(F.struct(F.lit(0).alias("width"), F.lit(0).alias("start"), F.lit(None).cast("string").alias("run")))]
+    none = F.struct(
+        F.lit(0).alias("width"), F.lit(0).alias("start"), F.lit(None).cast("string").alias("run"), F.lit(None).cast("array<string>").alias("around")
+    )
+    chunks = [F.array(none)]
     chunks += [_lookups(words, width) for width in widths]
     # Each document also has a row with width 0, which carries its word count through.
     looked_up = (
         docs.select("doc_id", F.xxhash64("text").alias("version"), normal_words(docs["text"]).alias("words"))
-        .select("doc_id", "version", "words", F.explode(F.concat(*chunks)).alias("at"))
-        .select("doc_id", "version", "words", "at.*")
+        .withColumn("n_words", F.size("words"))  # before the rows multiply, so that they need not carry all words
+        .select("doc_id", "version", "n_words", F.explode(F.concat(*chunks)).alias("at"))
+        .select("doc_id", "version", "n_words", "at.*")
     )
     step = F.floor((F.col("width") + 1) / 2).cast("int")
     offsets = F.sequence(F.lit(0), step - 1)
@@ -81,12 +92,15 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     ).distinct()
     near = looked_up.join(sized_broadcast(runs.withColumn("known", F.lit(True))), ["width", "run"], "left")
     near = near.where("known OR width = 0")
-    first, last = F.greatest(F.col("start") - step + 1, F.lit(0)), F.least("start", F.size("words") - F.col("width"))
+    first, last = F.greatest(F.col("start") - step + 1, F.lit(0)), F.least("start", F.col("n_words") - F.col("width"))
     around = F.when(
         F.col("known") & (first <= last),
-        F.transform(F.sequence(first, last), lambda at: F.struct(at.alias("begin"), _run(words, at, F.col("width")).alias("window"))),
+        F.transform(
+            F.sequence(first, last),
+            lambda at: F.struct(at.alias("begin"), _run(F.col("around"), at - F.col("start") + step - 1, F.col("width")).alias("window")),
+        ),
     )
-    compared = near.select("doc_id", "version", "width", F.size("words").alias("n_words"), F.explode_outer(around).alias("at"))
+    compared = near.select("doc_id", "version", "width", "n_words", F.explode_outer(around).alias("at"))
     compared = compared.select("doc_id", "version", "width", "n_words", "at.*")
     hits = compared.join(sized_broadcast(windows), ["width", "window"], "left").where("item_id IS NOT NULL OR width = 0")
     span = F.when(F.col("item_id").isNotNull(), F.struct("begin", (F.col("begin") + F.col("width")).alias("end")))
@@ -110,7 +124,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated by ``items``, with all their columns. Rows without an id stay."""
     found = contamination(docs, items).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized_broadcast(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
