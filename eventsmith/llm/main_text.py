@@ -7,6 +7,10 @@ with the highest total score wins.
 
 The trees learn from pages that mark their article themselves. For half of
 those pages the marks are hidden, so that the trees also learn to do without.
+
+A mark such as ``sidebar`` or ``form`` on an element that holds the article only
+names the layout, and does not speak against what is inside. An article's own ``header``
+belongs to it, with its headline.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventsmith.tables import load
+from eventsmith.workers import ship_package
 
 #: Pages that the trees are fitted on at most.
 SAMPLE_PAGES = 300
@@ -48,13 +54,18 @@ CLOSES = {
 SCOPES = set("table ul ol dl html".split())
 #: Words in a tag name, class, id or role that speak for the main text, and against it.
 FOR = set("article main content post entry story body text".split())
-AGAINST = set(
+READERS = set("comment comments reply replies disqus".split())
+AGAINST = READERS | set(
     "nav navigation navbar menu header footer aside sidebar side ad ads advert advertisement banner sponsor sponsored promo "
-    "notice cookie cookies consent popup modal newsletter subscribe form comment comments reply replies disqus related "
+    "notice cookie cookies consent popup modal newsletter subscribe form related "
     "share social breadcrumb breadcrumbs pagination widget login search copyright complementary contentinfo".split()
 )
 WORD = re.compile(r"[a-z]+")
+#: Finds pages that may mark their article, for Spark to look for.
+MARKED = rf"(?i)<(article|main)\b|\b(class|id|role)\s*=[^>]*(?<![a-z])({'|'.join(sorted(FOR))})(?![a-z])"
 FEATURES = ("for", "against", "chars", "link_share", "depth", "siblings", "place", "page_share", "density", "is_text", "in_list")
+#: Further features say whether a word that falls into each bucket names a node or the element around it.
+WORD_BUCKETS = 32
 
 
 @dataclass
@@ -64,13 +75,14 @@ class Node:
     tag: str
     parent: int
     depth: int
-    marked_for: bool
-    marked_against: bool
+    words: set[str]
     silent: bool
     text: str | None = None
     chars: int = 0
     link_chars: int = 0
     runs: int = 0
+    marked_for: bool = False
+    marked_against: bool = False
     children: list[int] = field(default_factory=list)
 
 
@@ -79,8 +91,10 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("", -1, 0, False, False, False)]
+        self.nodes = [Node("", -1, 0, set(), False)]
         self.open = [0]
+        #: Where in ``open`` the elements of each tag are.
+        self.places: dict[str, list[int]] = {}
         self.pieces: list[str] = []
         self.links = self.link_chars = self.notations = 0
         self.feed(html)
@@ -91,13 +105,32 @@ class PageTree(HTMLParser):
             above.chars += node.chars
             above.link_chars += node.link_chars
             above.runs += node.runs
+        self._mark()
+
+    def _mark(self) -> None:
+        """Hand marks down from each element to all that it holds, but for those that only name the article's layout."""
+        readers = [False] * len(self.nodes)
+        for i, node in enumerate(self.nodes[1:], 1):
+            readers[i] = readers[node.parent] or bool(node.words & READERS)
+        named = [
+            bool(n.words & FOR) and not r and (not n.words & AGAINST or n.tag in ("article", "main")) for n, r in zip(self.nodes, readers)
+        ]
+        most = max((n.chars for n, own in zip(self.nodes, named) if own), default=0)
+        holds = [own and 2 * n.chars >= most for n, own in zip(self.nodes, named)]
+        inside = list(holds)
+        for i in range(len(self.nodes) - 1, 0, -1):
+            holds[self.nodes[i].parent] |= holds[i]
+        for i, node in enumerate(self.nodes[1:], 1):
+            above = self.nodes[node.parent]
+            headline = node.tag == "header" and inside[node.parent] and not node.words & AGAINST - {"header"}
+            node.marked_for = above.marked_for or bool(node.words & FOR)
+            node.marked_against = above.marked_against or (bool(node.words & AGAINST) and not holds[i] and not headline)
+            inside[i] |= inside[node.parent]
 
     def _add(self, tag: str, words: set[str]) -> int:
         above = self.nodes[self.open[-1]]
-        against = above.marked_against or bool(words & AGAINST)
-        node = Node(tag, self.open[-1], above.depth + 1, above.marked_for or bool(words & FOR), against, above.silent or tag in SILENT)
         above.children.append(len(self.nodes))
-        self.nodes.append(node)
+        self.nodes.append(Node(tag, self.open[-1], above.depth + 1, words, above.silent or tag in SILENT))
         return len(self.nodes) - 1
 
     def _end_run(self) -> None:
@@ -109,13 +142,12 @@ class PageTree(HTMLParser):
         self.link_chars = 0
 
     def _close(self, tags: set[str], scopes: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            tag = self.nodes[self.open[i]].tag
-            if tag in tags:
-                del self.open[i:]
-                break
-            if tag in scopes:
-                break
+        """End the innermost open element of ``tags``, and all in it, unless one of ``scopes`` is further in."""
+        last, barrier = (max((self.places[tag][-1] for tag in some if self.places.get(tag)), default=0) for some in (tags, scopes))
+        if last > barrier:
+            for i in self.open[last:]:
+                self.places[self.nodes[i].tag].pop()
+            del self.open[last:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -134,6 +166,7 @@ class PageTree(HTMLParser):
         words = {tag}.union(*[WORD.findall((value or "").lower()) for name, value in attrs if name in ("class", "id", "role")])
         if tag in ("html", "body"):
             words = set()
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(self._add(tag, words))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -156,14 +189,16 @@ class PageTree(HTMLParser):
             self.link_chars += len(data)
 
     def features(self, hide_marks: bool = False) -> np.ndarray:
-        """One row of ``FEATURES`` for each node."""
+        """A row for each node: ``FEATURES``, then the buckets of its words; ``hide_marks`` leaves out what names the article."""
         total = max(1, self.nodes[0].chars)
-        rows = np.zeros((len(self.nodes), len(FEATURES)))
+        rows = np.zeros((len(self.nodes), len(FEATURES) + WORD_BUCKETS))
         in_list = [False] * len(self.nodes)
         for i, node in enumerate(self.nodes):
             above = self.nodes[node.parent] if i else node
             in_list[i] = node.tag in ("li", "dd") or (i > 0 and in_list[node.parent])
-            rows[i] = (
+            if not hide_marks:
+                rows[i, [len(FEATURES) + crc32(word.encode()) % WORD_BUCKETS for word in node.words | above.words]] = 1
+            rows[i, : len(FEATURES)] = (
                 node.marked_for and not hide_marks, node.marked_against, np.log1p(node.chars), node.link_chars / max(1, node.chars),
                 node.depth, len(above.children), 0.0, above.chars / total, np.log1p(node.chars / max(1, node.runs)),
                 node.text is not None, in_list[i],
@@ -237,9 +272,12 @@ def _trees(model: GBTClassificationModel) -> Trees:
 def learn_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Trees | None:
     """Fit trees on the nodes of ``sample_pages`` pages at most, chosen by a hash of ``html``.
 
-    Returns None when no page of the sample marks an article.
+    Only pages that mark an article are taken, and copies once. Returns None when there are none.
     """
-    sample = pages.select("html").where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample_pages)
+    ship_package(pages.sparkSession)
+    marked = pages.select("html", F.xxhash64("html").alias("hash")).where(F.col("html").rlike(MARKED))
+    chosen = marked.select("hash").distinct().orderBy("hash").limit(sample_pages)
+    sample = marked.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"]).select("html")
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -265,6 +303,7 @@ def main_text(html: Column, trees: Trees | None) -> Column:
     Null, empty and text-free pages give an empty string. Without ``trees``,
     all shown text that no mark speaks against is taken.
     """
+    ship_package(SparkSession.active())
 
     @F.arrow_udf(T.StringType())
     def texts(batch: pa.Array) -> pa.Array:

@@ -1,8 +1,10 @@
 import os
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventsmith.llm import main_text as mt
 
@@ -34,6 +36,41 @@ def test_text_around_the_article_goes(spark, trees):
     assert [r[0] for r in pages.select(mt.main_text(pages.html, trees)).collect()] == [TEXT, TEXT, "", "", "", "<"]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><main class="content">{}</main></div>',
+        '<main class="has-sidebar">{}</main>',
+        '<form id="page">{}</form>',
+        '<div class="layout no-menu"><div class="header-wide">{}</div></div>',
+    ],
+)
+def test_marks_around_the_article_name_its_layout(spark, trees, wrapper):
+    # A page made up for the test, with more words from readers than from the author.
+    article = "<article><header><h1>Headline</h1></header>" + "<p>Some words of the article, which goes on.</p>" * 6 + "</article>"
+    around = '<aside class="sidebar">More</aside><div class="comments"><div class="text">' + "<p>I do not agree.</p>" * 40 + "</div></div>"
+    page = f"<html><body><nav><a href=x>Home</a></nav>{wrapper.format(article + around)}<div class=ad>Buy</div></body></html>"
+    text = spark.createDataFrame([(page,)], "html string").select(mt.main_text(F.col("html"), trees)).first()[0]
+    assert text.split("\n") == ["Headline", *["Some words of the article, which goes on."] * 6]
+
+
+def test_deep_pages_take_time_in_proportion():
+    def seconds(depth):
+        page = "<div><p>a" * depth
+        start = time.process_time()
+        assert len(mt.PageTree(page).nodes) == 3 * depth + 1
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * seconds(4_000) + 0.5
+
+
+def test_sample_holds_marked_pages_once(spark):
+    plain = [(f"<p>page {i}</p>",) for i in range(300)]
+    marked = [("<article><h1>A</h1><p>words</p></article><nav>menu</nav>",)] * 300
+    assert mt.learn_main_text(spark.createDataFrame(plain + marked, "html string"), sample_pages=2) is not None
+
+
 def test_formulas_stay_in_their_paragraph():
     formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E=m</annotation></semantics></math>"
     page = mt.PageTree(f"<p>So {formula} holds.</p><p>{formula}</p>")
