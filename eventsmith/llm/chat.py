@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventsmith.workers import ship_package
+
 START = "start"
 
 
@@ -53,7 +55,7 @@ TEMPLATE = Template(
 #: Strings that mark turns: every opening starts with the first, and every closing holds the second.
 OPEN, CLOSE = "###", "</turn>"
 CONTROL = re.compile(rf"\\|{OPEN}|{CLOSE}")
-ESCAPED = re.compile(rf"\\(\\|{OPEN}|{CLOSE})")
+ESCAPED = re.compile(rf"\\(\\|{OPEN}|{CLOSE}|:)")
 SEGMENTS = "conv_id long, turn long, role string, segment string, loss boolean, in_order boolean"
 
 
@@ -69,7 +71,8 @@ def unescape(text: str) -> str:
 
 def _turn_segments(role: str, text: str, template: Template) -> list[tuple[str, bool]]:
     turn = template.turn(role)
-    return [(turn.before.replace("{role}", escape(role)), False), (escape(text), turn.loss), (turn.after, False)]
+    # A colon ends the role in an opening, so one inside its name is escaped too.
+    return [(turn.before.replace("{role}", escape(role).replace(":", "\\:")), False), (escape(text), turn.loss), (turn.after, False)]
 
 
 def format_conversations(turns: DataFrame, template: Template = TEMPLATE) -> DataFrame:
@@ -100,6 +103,7 @@ def format_conversations(turns: DataFrame, template: Template = TEMPLATE) -> Dat
             out = pd.DataFrame(rows, columns=[field.split()[0] for field in SEGMENTS.split(", ")])
             yield out.astype({"turn": "Int64"})
 
+    ship_package(turns.sparkSession)
     filled = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
@@ -164,4 +168,5 @@ def read_conversations(segments: DataFrame) -> DataFrame:
         if reader is not None:
             yield pd.DataFrame([reader.row()], columns=columns)
 
+    ship_package(segments.sparkSession)
     return segments.select("conv_id", "segment", "loss").mapInPandas(read, READ_BACK)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventsmith.tables import load
+from eventsmith.workers import ship_package
 
 BUCKETS = 1 << 16
 #: Trigrams that are taken to be in one language.
@@ -48,6 +49,11 @@ def _trigrams(text: str) -> np.ndarray:
     return (mixed ^ mixed >> 15) % BUCKETS
 
 
+def sampled(key: str, part: Column) -> Column:
+    """Whether a row is in a sample of the given part of all rows, however small, by the top 53 bits of a hash."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) < part * float(1 << 53)
+
+
 def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[list[str], np.ndarray]:
     """The languages of ``text, lang, doc_id`` rows, and the log-probability of each trigram bucket in each.
 
@@ -56,12 +62,13 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[li
     ``doc_id``, so what reaches the driver is bounded by the number of languages.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     docs = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = docs.groupBy("lang").count().collect()
     if not sizes:
         return [], np.zeros((0, BUCKETS), np.float32)
-    parts = spark.createDataFrame([(r.lang, int(1e6 * min(1, sample_docs / r["count"]))) for r in sizes], "lang string, part long")
-    sample = docs.join(F.broadcast(parts), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("part"))
+    parts = spark.createDataFrame([(r.lang, sample_docs / r["count"]) for r in sizes], "lang string, part double")
+    sample = docs.join(F.broadcast(parts), "lang").where(sampled("doc_id", F.col("part")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -139,8 +146,10 @@ def guess_languages(text: Column, langs: list[str], model: np.ndarray) -> Column
     """The main language of a text with its share as ``score``, and all its languages with their shares.
 
     The language is ``und``, with score 0, for null, a text without letters, or
-    when no language has been learned.
+    when no language has been learned. Whole texts are read, equal ones give equal
+    results, and no other column is looked at.
     """
+    ship_package(SparkSession.active())
 
     @F.arrow_udf(GUESS)
     def guess(texts: pa.Array) -> pa.Array:

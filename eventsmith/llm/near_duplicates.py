@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from eventsmith.operators.graphs import connected_components
 from eventsmith.tables import load, shared_dir
+from eventsmith.workers import ship_package
 
 BITS = 64
 SEED = 42
@@ -55,6 +56,7 @@ def simhash(text: Column, shingle_words: int) -> Column:
     Repeated shingles count each time. A text shorter than a shingle is one
     shingle; a text without words, or a null, has fingerprint 0.
     """
+    ship_package(SparkSession.active())
 
     @F.arrow_udf(T.LongType())
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -174,6 +176,7 @@ def near_fingerprint_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     ``nodes`` has a long ``node`` and a distinct long ``fingerprint`` in each row.
     Not every near pair is a link, but each is connected through links.
     """
+    ship_package(nodes.sparkSession)
     blocks, agreeing = _blocks(nodes.count(), max_bits)
     orders = []
     for chosen in combinations(range(len(blocks)), agreeing):

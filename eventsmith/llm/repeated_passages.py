@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventsmith.tables import load, new_output_path
+from eventsmith.workers import ship_package
 
 WINDOW = 100
 ANCHOR = 32
@@ -240,6 +241,7 @@ def repeated_windows(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
     further ahead in the same one. Rows without an id or text are left out.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     runs = texts.where(F.length("text") >= WINDOW).mapInArrow(partial(_find_runs, chunk_bytes=chunk_bytes), RUNS)
     path = new_output_path(spark, "repeated_passages")

@@ -36,6 +36,19 @@ def test_round_trip_and_loss(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(trained), sha(trained))
 
 
+def test_colons_in_role_names(spark):
+    # Made-up turns that would look alike if a role could end at any colon.
+    turns = spark.createDataFrame([(1, 0, "tool: x", "y", 0), (2, 0, "tool", "x: y", 0), (3, 0, "a\\", ": b", 0)], SCHEMA)
+    written = format_conversations(turns)
+    assert written.groupBy("conv_id").count().count() == 3
+    by_conversation = {}
+    for r in written.collect():
+        by_conversation[r.conv_id] = by_conversation.get(r.conv_id, "") + r.segment
+    assert len(set(by_conversation.values())) == 3
+    got = {r.conv_id: r.turns_sha256 for r in read_conversations(written).collect()}
+    assert got == {1: sha("tool: x\ny\n"), 2: sha("tool\nx: y\n"), 3: sha("a\\\n: b\n")}
+
+
 def test_turn_order_and_text(spark):
     rows = [(1, 0, "system", "s", 0), (1, 1, "user", "q", 0), (1, 2, "assistant", "a", 0), (1, 3, "assistant", "b", 0), (2, None, "user", "u", 0)]
     out = format_conversations(spark.createDataFrame(rows, SCHEMA)).collect()

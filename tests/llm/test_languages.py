@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from eventsmith.llm import languages
 from eventsmith.llm.languages import document_languages, guess_languages, learn_languages
 
 
@@ -45,3 +46,11 @@ def test_nothing_to_learn_from(spark):
     assert langs == []
     one = spark.createDataFrame([("abc",)], "text string")
     assert one.select(guess_languages(one.text, langs, model).alias("g")).first().g.lang == "und"
+
+
+def test_a_sample_of_any_size_takes_rows(spark):
+    ids = spark.range(200_000)
+    assert 0 < ids.where(languages.sampled("id", F.lit(1e-4))).count() < 60
+    assert ids.where(languages.sampled("id", F.lit(1.5))).count() == 200_000
+    # Of three billion documents a sample of two thousand is a part far below a millionth.
+    assert spark.range(1).select(F.lit(2000 / 3e12) * float(1 << 53) > 1).first()[0]
