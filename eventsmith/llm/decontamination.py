@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsmith.operators.lookups import sized_broadcast
-from eventsmith.tables import load
+from eventsmith.tables import load, shared_dir
 
 WINDOW_WORDS = 13
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -123,7 +123,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated by ``items``, with all their columns. Rows without an id stay."""
-    found = contamination(docs, items).where("contaminated").select("doc_id").distinct()
+    shared_dir(docs.sparkSession)
+    found = contamination(docs, items).where("contaminated").select("doc_id").distinct().checkpoint()
     return docs.join(sized_broadcast(found), "doc_id", "left_anti").select(docs.columns)
 
 
