@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventsmith.functions.scalars import composite_cell_id, geo_cell_id, try_parse_int
 from eventsmith.operators import network
+from eventsmith.operators.layout import write_tiles
 from eventsmith.operators.lookups import cell_rejects, duplicate_keys, flatten_cells
 from eventsmith.operators.neighbours import nearest_cells
 from eventsmith.tables import CELL_SITES, NETWORK_EVENTS, REASON_CODES, load, new_output_path
@@ -48,6 +49,14 @@ def network_enrich_batch(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(spark, enriched(spark, root), "network_enrich_batch")
 
 
+def network_event_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched events stored in tiles of time and place, with the ``file`` in the dataset that holds each."""
+    events, out = enriched(spark, root), new_output_path(spark, "network_event_layout")
+    write_tiles(events, ["event_time", "latitude", "longitude"], out)
+    stored = spark.read.schema(events.schema).parquet(out)
+    return stored.select(*events.columns, F.regexp_extract(F.col("_metadata.file_path"), "[^/]*/[^/]*$", 0).alias("file"))
+
+
 def network_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per event, redelivered copies removed, written as Parquet."""
     return _write_and_read(spark, network.dedup_events(_events(spark, root)), "network_event_dedup")
