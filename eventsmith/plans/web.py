@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsmith.operators import attribution, sessions, web_reports
+from eventsmith.operators import attribution, click_distance, sessions, web_reports
 from eventsmith.operators.web_events import EVENT_SCHEMA, judged_lines, lenient_lines, line_rejects, normalize_web_events, web_events
 from eventsmith.session import require_utc, require_zone
 from eventsmith.streaming import site_report
@@ -109,6 +109,11 @@ def site_peak_visitors(spark: SparkSession, root: str) -> DataFrame:
     return sessions.peak_sessions(sessions.sessionize(events_of(spark, root)))
 
 
+def url_click_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest clicks from each site's main entry page to its other pages."""
+    return click_distance.click_distances(events_of(spark, root))
+
+
 def site_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
     return web_reports.site_daily_unique_users(events_of(spark, root))
 
