@@ -124,6 +124,27 @@ def weekly_user_retention(events: DataFrame) -> DataFrame:
     return active.withColumn("cohort_size", size).withColumn("retention", F.col("users") / F.col("cohort_size"))
 
 
+def traffic_anomalies(events: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Hours in which a site had far more or fewer events than is usual at that hour of the day.
+
+    ``usual`` is the median over all days, and ``spread`` the median distance from it; neither is
+    moved by a few odd days. An hour stands out if it is more than ``factor`` spreads (of one event
+    at least) away. Hours without events, between a site's first and last, count as 0.
+    """
+    hour_s = 3600
+    hour = F.floor(F.col("time_stamp") / hour_s)
+    busy = _timed(events).groupBy("site_id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+    # One row for each site and hour from here on, however many events there are.
+    spans = busy.groupBy("site_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    hours = spans.select("site_id", F.explode(F.sequence("first", "last")).alias("hour"))
+    counted = hours.join(busy, ["site_id", "hour"], "left").fillna(0, "events")
+    same_hour = Window.partitionBy("site_id", F.pmod("hour", F.lit(24)))
+    rated = counted.withColumn("usual", F.median("events").over(same_hour))
+    rated = rated.withColumn("spread", F.median(F.abs(F.col("events") - F.col("usual"))).over(same_hour))
+    odd = rated.filter(F.abs(F.col("events") - F.col("usual")) > factor * F.greatest("spread", F.lit(1.0)))
+    return odd.select("site_id", F.timestamp_seconds(F.col("hour") * hour_s).alias("hour"), "events", "usual", "spread")
+
+
 def user_first_last_seen(events: DataFrame) -> DataFrame:
     return (
         events.filter(_known_user())

@@ -109,6 +109,11 @@ def site_peak_visitors(spark: SparkSession, root: str) -> DataFrame:
     return sessions.peak_sessions(sessions.sessionize(events_of(spark, root)))
 
 
+def site_traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with far more or fewer events than a site usually has."""
+    return web_reports.traffic_anomalies(events_of(spark, root))
+
+
 def url_click_distance(spark: SparkSession, root: str) -> DataFrame:
     """Fewest clicks from each site's main entry page to its other pages."""
     return click_distance.click_distances(events_of(spark, root))
@@ -471,3 +476,19 @@ SELECT site_id, CAST(make_timestamp(second // 86400 * 86400000000) AS DATE) AS d
        CAST(arg_max(second, (sessions, -second)) AS INTEGER) AS peak_time
 FROM counted GROUP BY site_id, day
 """
+
+SITE_TRAFFIC_ANOMALIES_SQL = f"""
+WITH b AS (
+  SELECT site_id, CAST(time_stamp // 3600 AS BIGINT) AS h, count(*) AS events
+  FROM {_UTC_EVENTS} WHERE time_stamp IS NOT NULL GROUP BY ALL
+),
+a AS (SELECT site_id, unnest(range(min(h), max(h) + 1)) AS h FROM b GROUP BY site_id),
+c AS (SELECT site_id, h, coalesce(events, 0) AS events FROM a LEFT JOIN b USING (site_id, h)),
+u AS (SELECT site_id, h % 24 AS hod, median(events) AS usual FROM c GROUP BY ALL),
+s AS (
+  SELECT c.site_id, hod, any_value(usual) AS usual, median(abs(events - usual)) AS spread
+  FROM c JOIN u ON c.site_id = u.site_id AND c.h % 24 = u.hod GROUP BY ALL
+)
+SELECT c.site_id, make_timestamp(h * 3600000000) AS hour, events, usual, spread
+FROM c JOIN s ON c.site_id = s.site_id AND c.h % 24 = s.hod WHERE abs(events - usual) > 5 * greatest(spread, 1)
+"""

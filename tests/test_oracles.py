@@ -55,6 +55,7 @@ CASES = [
     (network.cell_day_kpis, network.CELL_DAY_KPIS_SQL),
     (web.checkout_last_touch, web.CHECKOUT_LAST_TOUCH_SQL),
     (web.site_peak_visitors, web.SITE_PEAK_VISITORS_SQL),
+    (web.site_traffic_anomalies, web.SITE_TRAFFIC_ANOMALIES_SQL),
 ]
 
 
