@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsmith.operators import deliveries
-from eventsmith.operators.web_events import EVENT_SCHEMA, web_events
+from eventsmith.operators.web_events import EVENT_SCHEMA, WEB_EVENT_COLUMNS, web_events
 from eventsmith.streaming import feeds
 from eventsmith.tables import (
     DROP_FILES,
@@ -102,7 +102,7 @@ def web_event_store(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_path(spark, "web_event_store")
     write_by_day(deliveries.merge_origins(origins), out)
     schema = ", ".join([EVENT_SCHEMA, "day DATE", *[f"{name} BIGINT" for name in origins]])
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.schema(schema).parquet(out).select(*WEB_EVENT_COLUMNS, "day", *origins)
 
 
 def drop_file_layouts(spark: SparkSession, root: str) -> DataFrame:
