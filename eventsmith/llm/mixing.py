@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventsmith.llm.topics import TopicModel, learn_topics
 from eventsmith.operators.lookups import sized_broadcast
-from eventsmith.tables import load, shared_dir
+from eventsmith.tables import load, new_output_path, shared_dir
 
 MARGINS = ("source", "lang", "topic")
 BYTES_PER_TOKEN = 4
@@ -25,16 +26,9 @@ BYTES_PER_TOKEN = 4
 KEEP = 0.5
 #: Tables of up to this many cells are raked on the driver, larger ones as Spark jobs.
 LOCAL_CELLS = 200_000
-
-
-def text_topic(text: Column) -> Column:
-    """A coarse topic from a text's own marks: ``legal``, ``tables``, ``figures`` or ``prose``."""
-    return (
-        F.when(text.rlike("[Ll]icense|[Cc]opyright"), "legal")
-        .when(text.contains(" | "), "tables")
-        .when(text.rlike("[0-9]"), "figures")
-        .otherwise("prose")
-    )
+#: Raking ends with a round that moves less than this part of the drawn tokens.
+TOLERANCE = 1e-9
+ROUNDS = 1000
 
 
 def token_estimate(text: Column) -> Column:
@@ -42,9 +36,7 @@ def token_estimate(text: Column) -> Column:
     return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / BYTES_PER_TOKEN)
 
 
-def rake(
-    table: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000, ceiling: np.ndarray | None = None
-) -> np.ndarray:
+def rake(table: np.ndarray, targets: list[np.ndarray], ceiling: np.ndarray | None = None) -> np.ndarray:
     """Scale ``table`` until its share along each axis is that axis's target, with no cell above ``ceiling``.
 
     What a value cannot give of its target is spread over the others. Empty cells
@@ -55,7 +47,7 @@ def rake(
     fitted = np.minimum(table / table.sum(), ceiling)
     others = [tuple(a for a in range(table.ndim) if a != axis) for axis in range(table.ndim)]
     wanted = [_within(target, ceiling.sum(axis=other)) for target, other in zip(targets, others)]
-    for _ in range(rounds):
+    for _ in range(ROUNDS):
         before = fitted
         for want, other in zip(wanted, others):
             now = fitted.sum(axis=other)
@@ -64,7 +56,7 @@ def rake(
             held[(want <= now) | (held >= now)] = 0.0
             factor = np.divide(want - held, now - held, out=np.zeros_like(now), where=now > held)
             fitted = np.minimum(fitted * np.expand_dims(factor, other), ceiling)
-        if np.abs(fitted - before).sum() < tolerance:
+        if np.abs(fitted - before).sum() < TOLERANCE:
             break
     return fitted
 
@@ -112,20 +104,30 @@ def sampling_rates(cells: DataFrame, weights: dict[str, DataFrame], keep: float)
     return cells.sparkSession.createDataFrame(rates, "source string, lang string, topic string, rate double")
 
 
-def _rates_in_rounds(cells: DataFrame, weights: dict[str, DataFrame], keep: float, tolerance: float = 1e-3, rounds: int = 1000) -> DataFrame:
-    """What ``rake`` does, for any number of cells; ends when a round moves less than ``tolerance`` of the budget."""
+def _rates_in_rounds(cells: DataFrame, weights: dict[str, DataFrame], keep: float) -> DataFrame:
+    """What ``rake`` does, for any number of cells.
+
+    Each step is written and read again: the size that Spark expects of joined
+    tables multiplies from step to step otherwise, until planning fails.
+    """
     budget = keep * cells.agg(F.sum("tokens")).first()[0]
-    wanted = {margin: _wanted(weights[margin], budget) for margin in MARGINS}
+    wanted = {margin: _stored(_wanted(weights[margin], budget)) for margin in MARGINS}
     cells = cells.withColumn("rate", F.lit(float(keep)))
-    for _ in range(rounds):
+    for _ in range(ROUNDS):
         cells = cells.withColumn("before", F.col("rate"))
         for margin in MARGINS:
-            cells = _scaled(cells, margin, wanted[margin]).checkpoint()
-        if cells.agg(F.sum(F.col("tokens") * F.abs(F.col("rate") - F.col("before")))).first()[0] < tolerance * budget:
+            cells = _stored(_scaled(cells, margin, wanted[margin]))
+        if cells.agg(F.sum(F.col("tokens") * F.abs(F.col("rate") - F.col("before")))).first()[0] < TOLERANCE * budget:
             break
     return cells.select(*MARGINS, "rate")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    path = new_output_path(rows.sparkSession, "mixture")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _wanted(weights: DataFrame, budget: float) -> DataFrame:
     """The tokens ``wanted`` of each value: in proportion to its weight, but never more than it has."""
     scale = 0.0
@@ -152,26 +154,29 @@ def _scaled(cells: DataFrame, margin: str, wanted: DataFrame) -> DataFrame:
 
 
 def drawing_probabilities(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 1, keep: float = KEEP
+    docs: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    power: float = 0.7,
+    seed: int = 1,
+    keep: float = KEEP,
+    topics: TopicModel | None = None,
 ) -> DataFrame:
     """Each document with the probability that brings the corpus to its targets, and whether it is drawn.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. ``targets`` maps
     ``source``, ``lang`` and ``topic`` to the share of tokens of each value; nulls and
-    values not named there share the rest. Without targets, shares follow the
+    values not named there share the rest. To name topics in them, learn ``topics`` first
+    with ``learn_topics``; otherwise they are learned from ``docs``. Without targets, shares follow the
     corpus to the ``power``, each value and null by itself. The part ``keep`` of all tokens is drawn; a value too rare
     for its share of that is taken whole. Returns the row as a struct ``row`` beside ``source``,
     ``lang``, ``topic``, ``tokens``, ``probability`` and ``drawn``. Empty texts hold no
     tokens, so no target speaks against them: they get the rate of their cell, or 1.
     """
     shared_dir(docs.sparkSession)
-    marked = docs.select(
-        F.struct("*").alias("row"),
-        "source",
-        "lang",
-        text_topic(F.coalesce("text", F.lit(""))).alias("topic"),
-        token_estimate(docs["text"]).alias("tokens"),
-    )
+    marked = docs.select(F.struct("*").alias("row"), "source", "lang", "text", token_estimate(docs["text"]).alias("tokens"))
+    if topics is None:
+        topics = learn_topics(docs)
+    marked = topics.assign(marked) if topics else marked.withColumn("topic", F.lit(None).cast("string"))
     keys = {m: F.when(F.col(m).isin(list(targets[m])), F.col(m)) if targets else F.col(m) for m in MARGINS}
     cells = marked.groupBy(*[key.alias(m) for m, key in keys.items()]).agg(F.sum("tokens").alias("tokens"))
     cells = cells.where("tokens > 0").checkpoint()
@@ -186,10 +191,15 @@ def drawing_probabilities(
 
 
 def mix(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7, seed: int = 1, keep: float = KEEP
+    docs: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    power: float = 0.7,
+    seed: int = 1,
+    keep: float = KEEP,
+    topics: TopicModel | None = None,
 ) -> DataFrame:
     """The drawn documents, with their own columns; see ``drawing_probabilities``."""
-    return drawing_probabilities(docs, targets, power, seed, keep).where("drawn").select("row.*")
+    return drawing_probabilities(docs, targets, power, seed, keep, topics).where("drawn").select("row.*")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

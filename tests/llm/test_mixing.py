@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from eventsmith.llm import mixing
 from eventsmith.llm.mixing import MARGINS, drawing_probabilities, mix, rake
+from eventsmith.llm.topics import learn_topics
 
 
 def test_raking_meets_all_margins():
@@ -21,15 +22,17 @@ def test_sample_has_the_target_shares(spark):
         F.col("id").alias("doc_id"),
         F.when(F.col("id") % 10 < 7, "web").when(F.col("id") % 10 < 9, "books").alias("source"),
         F.when(F.col("id") % 4 < 3, "en").otherwise("de").alias("lang"),
-        F.concat(F.lit("some words "), F.when(F.col("id") % 3 == 0, "a | b").otherwise("a , b")).alias("text"),
+        F.when(F.col("id") % 3 == 0, "goal match goal").otherwise("bread oven bread").alias("text"),
         F.lit(1).alias("topic"),
     )
-    targets = {"source": {"web": 0.5, "books": 0.3}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"tables": 0.4, "prose": 0.6, "none": 0.2}}
-    rows = drawing_probabilities(docs, targets).where("drawn").select(*MARGINS, "tokens").toPandas()
+    topics = learn_topics(docs, topics=2)
+    sport, food = sorted(topics.names, key=lambda name: "goal" not in name)
+    targets = {"source": {"web": 0.5, "books": 0.3}, "lang": {"en": 0.5, "de": 0.5}, "topic": {sport: 0.4, food: 0.6, "none": 0.2}}
+    rows = drawing_probabilities(docs, targets, topics=topics).where("drawn").select(*MARGINS, "tokens").toPandas()
     shares = {m: (rows.groupby(m, dropna=False).tokens.sum() / rows.tokens.sum()).to_dict() for m in MARGINS}
     assert abs(shares["source"]["web"] - 0.5) < 0.03 and abs(shares["source"]["books"] - 0.3) < 0.03
     assert abs(shares["lang"]["de"] - 0.5) < 0.03
-    assert abs(shares["topic"]["tables"] - 0.4) < 0.03
+    assert abs(shares["topic"][sport] - 0.4) < 0.03
     assert len(rows) > n / 4
     assert mix(docs, targets).columns == docs.columns
 
@@ -61,7 +64,7 @@ def test_large_tables_are_raked_alike(spark, monkeypatch):
     here = {r[:3]: r.rate for r in mixing.sampling_rates(cells, weights, 0.5).collect()}
     monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
     spread = {r[:3]: r.rate for r in mixing.sampling_rates(cells, weights, 0.5).collect()}
-    assert here.keys() == spread.keys() and all(abs(here[cell] - spread[cell]) < 0.01 for cell in here)
+    assert here.keys() == spread.keys() and all(abs(here[cell] - spread[cell]) < 1e-6 for cell in here)
 
 
 def test_odd_rows(spark):
