@@ -176,7 +176,9 @@ def drawing_probabilities(
     marked = docs.select(F.struct("*").alias("row"), "source", "lang", "text", token_estimate(docs["text"]).alias("tokens"))
     if topics is None:
         topics = learn_topics(docs)
-    marked = topics.assign(marked) if topics else marked.withColumn("topic", F.lit(None).cast("string"))
+    marked = topics.assign(marked) if topics else marked.drop("text").withColumn("topic", F.lit(None).cast("string"))
+    # Both the cells and the result need the topics; finding them costs far more than storing the rows.
+    marked = _stored(marked)
     keys = {m: F.when(F.col(m).isin(list(targets[m])), F.col(m)) if targets else F.col(m) for m in MARGINS}
     cells = marked.groupBy(*[key.alias(m) for m, key in keys.items()]).agg(F.sum("tokens").alias("tokens"))
     cells = cells.where("tokens > 0").checkpoint()
