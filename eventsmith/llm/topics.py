@@ -1,8 +1,8 @@
 """Topics of texts, learned from the corpus itself.
 
-The words of a bounded sample are weighted by how telling they are, and k-means
-groups the sample's texts by them. Every text of the corpus then takes the topic
-whose centre is nearest. A topic is named by the words that weigh most in it, so
+The words of all texts are weighted by how telling they are, and k-means groups
+the texts by them. Every text of the corpus then takes the topic whose centre is
+nearest. A topic is named by the words that weigh most in it, so
 that targets can be set for it. Texts of different languages share few words, so
 a topic mostly stays within one language.
 """
@@ -11,17 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventsmith.tables import shared_dir
+from eventsmith.tables import new_output_path
 
 TOPICS = 16
-#: About so many texts are learned from; a smaller corpus is learned whole.
-SAMPLE_TEXTS = 10_000
 VOCABULARY = 8192
 NAME_WORDS = 3
 
@@ -40,33 +38,38 @@ class TopicModel:
         return found.select(*kept, F.when(F.size("topic_words") > 0, name).alias("topic"))
 
 
-def learn_topics(texts: DataFrame, topics: int = TOPICS, sample_texts: int = SAMPLE_TEXTS, seed: int = 1) -> TopicModel | None:
+def learn_topics(texts: DataFrame, topics: int = TOPICS, sample_texts: int | None = None, seed: int = 1) -> TopicModel | None:
     """Learn at most ``topics`` topics from the column ``text``; None if no text has a word of three letters.
 
-    The sample is drawn by a hash of the text, so copies count once and the same
-    corpus gives the same sample. Its expected size is ``sample_texts`` at most.
+    Every text is learned from, and copies count once. A caller who wants a quick look
+    can give ``sample_texts``: about so many are then drawn by a hash of the text, so that
+    the same corpus gives the same sample.
     """
-    shared_dir(texts.sparkSession)
-    share = min(1.0, sample_texts / max(1, texts.count()))
-    # The top 53 bits of a hash as a number in [0, 1).
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / F.lit(float(1 << 53))
-    sample = texts.select("text").where((chance < share) & F.col("text").rlike(r"\p{L}{3}")).distinct().checkpoint()
-    if sample.isEmpty():
+    spark = texts.sparkSession
+    learned = texts.select("text").where(F.col("text").rlike(r"\p{L}{3}"))
+    if sample_texts is not None:
+        # The top 53 bits of a hash as a number in [0, 1).
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / F.lit(float(1 << 53))
+        learned = learned.where(chance < sample_texts / max(1, texts.count()))
+    path = new_output_path(spark, "topics")
+    learned.distinct().write.parquet(path)
+    learned = spark.read.schema("text string").parquet(path)
+    if learned.isEmpty():
         return None
-    words = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="topic_words", pattern=r"\P{L}+", minTokenLength=3),
-            CountVectorizer(inputCol="topic_words", outputCol="topic_counts", vocabSize=VOCABULARY),
-            IDF(inputCol="topic_counts", outputCol="topic_weights"),
-            Normalizer(inputCol="topic_weights", outputCol="topic_vector"),
-        ]
-    ).fit(sample)
-    vectors = words.transform(sample).select("topic_vector").persist()
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="topic_words", pattern=r"\P{L}+", minTokenLength=3)
+    tokens = tokenizer.transform(learned)
+    counter = CountVectorizer(inputCol="topic_words", outputCol="topic_counts", vocabSize=VOCABULARY).fit(tokens)
+    # Splitting texts into words costs most, so the counts are kept for both of the steps that learn from them.
+    counts = counter.transform(tokens).select("topic_counts").persist()
     try:
+        weights = IDF(inputCol="topic_counts", outputCol="topic_weights").fit(counts)
+        normalizer = Normalizer(inputCol="topic_weights", outputCol="topic_vector")
+        vectors = normalizer.transform(weights.transform(counts)).select("topic_vector")
         # The block solver fails when there are fewer different texts than topics.
         clusters = KMeans(featuresCol="topic_vector", predictionCol="topic_no", k=max(2, topics), seed=seed, solver="row").fit(vectors)
     finally:
-        vectors.unpersist()
+        counts.unpersist()
+    words = PipelineModel(stages=[tokenizer, counter, weights, normalizer])
     vocabulary = words.stages[1].vocabulary
     leading = [(centre, (-centre).argsort(kind="stable")[:NAME_WORDS]) for centre in clusters.clusterCenters()]
     names = [" ".join(vocabulary[i] for i in first if centre[i] > 0) for centre, first in leading]

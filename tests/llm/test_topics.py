@@ -30,6 +30,13 @@ def test_a_large_corpus_is_learned_from_a_sample(spark):
     assert model.assign(_texts(spark, 0, 3000)).select("subject", "topic").distinct().count() == 3
 
 
+def test_every_text_of_a_large_corpus_is_learned_from(spark):
+    rare = [(f"zebra giraffe savanna number {chr(97 + i)}{chr(97 + i)}{chr(97 + i)}",) for i in range(3)]
+    common = spark.range(30_000).selectExpr("concat('goal match team ', translate(id, '0123456789', 'abcdefghij')) text")
+    model = learn_topics(common.union(spark.createDataFrame(rare, "text string")), topics=2)
+    assert model.words.stages[2].numDocs == 30_003
+
+
 def test_odd_texts(spark):
     nothing = spark.createDataFrame([(None,), ("",), ("12 :-)",)], "text string")
     assert learn_topics(nothing) is None and learn_topics(nothing.limit(0)) is None
