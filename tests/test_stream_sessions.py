@@ -65,6 +65,20 @@ def test_lines_behind_the_watermark_are_set_aside(spark, work):
     assert sum(r["events"] for r in feeds.site_window_counts(spark, f"{work}/counts").collect()) == 4
 
 
+def test_watermark_is_read_once_a_run(spark, work, monkeypatch):
+    reads, plain = [], sessions.read_or_empty
+    monkeypatch.setattr(sessions, "read_or_empty", lambda *args: reads.append(args[1]) or plain(*args))
+    for n, time in enumerate(["12:00", "10:00", "11:30"]):
+        land(work, f"{n}.txt", time)
+        os.utime(f"{work}/feed/{n}.txt", (1_700_000_000 + n, 1_700_000_000 + n))
+    sessions.start_late_line_split(
+        spark, f"{work}/feed", f"{work}/counts", f"{work}/late", f"{work}/marks", f"{work}/chk",
+        available_now=True, max_files_per_trigger=1,
+    ).awaitTermination()
+    assert len(reads) == 1
+    assert [r["time_stamp"] % 86400 for r in sessions.late_events(spark, f"{work}/late").collect()] == [10 * 3600]
+
+
 def test_unreadable_watermark_fails_the_batch(spark, work):
     os.makedirs(f"{work}/marks/batches/batch_id=-1")
     with open(f"{work}/marks/batches/batch_id=-1/part-0.parquet", "w") as f:
