@@ -27,6 +27,8 @@ from eventsmith.streaming.batches import append_batch, batch_writer, read_batche
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -305,6 +307,9 @@ def start_dedup_web_events(
     The stream's de-duplication state holds a 32-byte digest per distinct
     event rather than the event itself, in a RocksDB store, which holds it on
     disk instead of the heap and survives restarts through the checkpoint.
+    Every store has to commit in every micro-batch, whatever it holds. So there is at
+    most one for each core, and it commits its changes instead of all its files.
+    A restart keeps the number of stores that its checkpoint began with.
     """
     _check_feed(spark, "UTC", "site1")
     events = web_events(read_feed_stream(spark, folder, max_files_per_trigger))
@@ -314,16 +319,20 @@ def start_dedup_web_events(
         .select(*WEB_EVENT_COLUMNS)
     )
     writer = unique.writeStream.format("parquet").option("path", output_path).outputMode("append")
+    stores = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    settings = {STATE_STORE: ROCKSDB, STATE_CHANGELOG: "true", SHUFFLE_PARTITIONS: str(stores)}
     # A query keeps the settings it starts with, so the session gets its own back.
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return start_stream(writer, checkpoint, trigger_seconds, available_now)
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start_network_enrich(

@@ -30,6 +30,23 @@ def test_dedup_restart_writes_each_event_once(spark):
     assert run() == ["u1", "u2"]
 
 
+def test_dedup_keeps_no_more_stores_than_cores(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    feed = os.path.join(work, "feed")
+    os.makedirs(feed)
+    land(feed, "a.txt", [LINE.format(u=1, m=1, c=1)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run = feeds.start_dedup_web_events(spark, feed, f"{work}/out", f"{work}/chk", available_now=True)
+        run.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = run.recentProgress[0]["stateOperators"][0]["numStateStoreInstances"]
+    assert 0 < stores <= spark.sparkContext.defaultParallelism
+
+
 def test_window_counts_resume_without_double_counting(spark):
     work = tempfile.mkdtemp(prefix="run-")
     feed = os.path.join(work, "feed")
