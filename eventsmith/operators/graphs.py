@@ -8,7 +8,7 @@ lineage is cut by ``checkpoint()`` into the session's shared folder every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsmith.tables import shared_dir
@@ -18,6 +18,8 @@ from eventsmith.tables import shared_dir
 # after a lost executor. Measured: a write every round is the fastest, as
 # each round is small and a longer cached lineage costs more to plan.
 CUT_EVERY = 1
+# Keys with more rows than this are joined by broadcast. There is at most one for so many rows.
+HUB_ROWS = 100_000
 
 
 class _Rounds:
@@ -40,6 +42,21 @@ class _Rounds:
         return kept
 
 
+def join_by_key(rows: DataFrame, key: str, **found: Column) -> DataFrame:
+    """``rows`` with the aggregates ``found`` of all rows that share their ``key``; null keys are left out.
+
+    A join by shuffle would bring all rows of a key into one task. The keys with more than
+    ``HUB_ROWS`` rows are few, so their aggregates go to every task and their rows stay where they are.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("key_rows"), *[value.alias(name) for name, value in found.items()])
+    hubs = per_key.where(F.col("key_rows") > HUB_ROWS).select(key, F.struct(*found).alias("hub"))
+    marked = rows.join(F.broadcast(hubs), key, "left")
+    of_hubs = marked.where("hub IS NOT NULL").select(*rows.columns, "hub.*")
+    others = marked.where("hub IS NULL").drop("hub").join(per_key.where(F.col("key_rows") <= HUB_ROWS), key)
+    return of_hubs.unionByName(others.select(*rows.columns, *found))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges ``(a, b)`` with the least node it can reach.
 
@@ -49,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of every node to its least neighbour, then the smaller ones (large-star and
     small-star). That shortens paths by halves, so the rounds grow with the
     logarithm of the longest path. A hub is reduced to one minimum before the
-    shuffle, and its edges meet that minimum in an equi-join that Spark can split.
+    shuffle, and its edges meet that minimum where they are (see ``join_by_key``).
     """
     shared_dir(edges.sparkSession)
     ends = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
@@ -60,12 +77,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = links.agg(*summary).first()
     while before[0]:
         both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
-        least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-        hooked = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
-        hooked = hooked.distinct()
-        least = hooked.groupBy("high").agg(F.min("low").alias("least"))
-        lower = hooked.join(least, "high").where("low != least").select("low", "least")
-        links = lower.union(least.select("high", "least")).toDF("high", "low").distinct().checkpoint()
+        hooked = join_by_key(both, "node", least=F.min("other")).where("other > node")
+        hooked = hooked.select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
+        lower = join_by_key(hooked, "high", least=F.min("low"))
+        # The least neighbour itself keeps its link to the node.
+        links = lower.select(F.when(F.col("low") != F.col("least"), F.col("low")).otherwise(F.col("high")), "least")
+        links = links.toDF("high", "low").distinct().checkpoint()
         after = links.agg(*summary).first()
         if after == before:
             break
@@ -85,8 +102,7 @@ def bipartite_components(edges: DataFrame) -> DataFrame:
     link for each of them.
     """
     edges = edges.select("node", "via").distinct()
-    least = edges.groupBy("via").agg(F.min("node").alias("b"))
-    links = edges.join(least, "via").select(F.col("node").alias("a"), "b")
+    links = join_by_key(edges, "via", b=F.min("node")).select(F.col("node").alias("a"), "b")
     return connected_components(links).withColumnRenamed("component", "label")
 
 

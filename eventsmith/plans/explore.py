@@ -37,8 +37,7 @@ def user_ip_components(spark: SparkSession, root: str) -> DataFrame:
     events = events_of(spark, root).filter(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
     edges = events.select(F.struct("site_id", "user_id").alias("node"), F.col("ipaddress").alias("via"))
     labels = graphs.bipartite_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
+    return graphs.join_by_key(labels, "label", size=F.count(F.lit(1))).select(
         F.col("node.site_id").alias("site_id"),
         F.col("node.user_id").alias("user_id"),
         F.col("label.site_id").alias("comp_site_id"),
