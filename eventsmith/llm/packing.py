@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, batched, count
 
 import numpy as np
@@ -36,8 +37,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: White space as the tokenizer sees it ends every word and is part of none.
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-#: What the tokenizer takes as a word of its own within a word.
-WORD_PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: What the tokenizer takes as a word of its own within a word, and the end of a line.
+WORD_PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 #: Characters of a text that are split into words at a time.
 BLOCK_CHARS = 1 << 18
 #: A task forgets the words it has seen when they have this many characters.
@@ -63,16 +64,21 @@ class WordEncoder:
         self.known_chars = 0
 
     def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if SETTLED.fullmatch(word) and "<|" not in word]
-        lower = unicodedata.normalize("NFC", "".join([f"{word}\n" for word in plain])).replace("Σ", "σ").lower()
-        ids = self.ranks.encode_to_numpy(WORD_PART.sub(r"\g<0> ", lower)).astype("<u4")
-        start = 0
-        for word, end in zip(plain, np.flatnonzero(ids == self.line_feed).tolist()):
-            self.known[word] = ids[start:end].tobytes()
-            start = end + 1
-        # Names of special tokens and rare scripts are left to the tokenizer itself.
-        for word in set(words).difference(plain):
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        plain, lines = words, "\n".join(words) + "\n"
+        if "<|" in lines or not SETTLED.fullmatch(lines):
+            # Names of special tokens and rare scripts are left to the tokenizer itself.
+            plain = [word for word in words if SETTLED.fullmatch(word) and "<|" not in word]
+            for word in set(words).difference(plain):
+                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            lines = "".join([f"{word}\n" for word in plain])
+        lower = unicodedata.normalize("NFC", lines).replace("Σ", "σ").lower()
+        # Each part ends in a space; one that follows a line feed is in no token.
+        ids = self.ranks.encode_to_numpy(" ".join(WORD_PART.findall(lower))).astype("<u4")
+        ends = (np.flatnonzero(ids == self.line_feed) * ID_BYTES).tolist()
+        encoded, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends):
+            self.known[word] = encoded[start:end]
+            start = end + ID_BYTES
         self.known_chars += sum(map(len, words))
 
     def encode(self, text: str) -> bytes:
@@ -80,10 +86,14 @@ class WordEncoder:
         while start < len(text):
             last = WORD.match(text, start + BLOCK_CHARS)  # a block ends where a word does
             end = last.end() if last else start + BLOCK_CHARS
-            words = WORD.findall(text, start, end)
-            if new := list(set(words).difference(self.known)):
-                self._learn(new)
-            parts.append(b"".join(map(self.known.__getitem__, words)))
+            block = text[start:end]
+            # Python also splits at these four, which the tokenizer keeps.
+            words = WORD.findall(block) if any(c in block for c in "\x1c\x1d\x1e\x1f") else block.split()
+            found = list(map(self.known.get, words))
+            if None in found:
+                self._learn(list({word for word, ids in zip(words, found) if ids is None}))
+                found = map(self.known.__getitem__, words)
+            parts.append(b"".join(found))
             start = end
             if self.known_chars > MAX_KNOWN_CHARS:
                 self.known.clear()
@@ -91,6 +101,12 @@ class WordEncoder:
         return b"".join(parts)
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, so that its next task knows the words of the last one."""
+    return WordEncoder(path)
+
+
 @dataclass(frozen=True)
 class Part:
     """Some ids of a document, from its id number ``start`` on."""
@@ -176,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer_path), Packer(capacity)
+        encoder, packer = word_encoder(tokenizer_path), Packer(capacity)
         numbers = count(TaskContext.get().partitionId() << 33)
 
         def sequences() -> Iterator[list[Part]]:

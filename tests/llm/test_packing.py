@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +45,21 @@ def test_long_texts(tokenizer, encoder, monkeypatch):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_ids(tokenizer, text)
 
 
+def test_the_next_task_of_a_worker_knows_the_words_of_the_last_one(spark, path):
+    def known_before(batches):
+        encoder = packing.word_encoder(path)
+        for batch in batches:
+            for text in batch["text"]:
+                yield pa.RecordBatch.from_pydict({"known": [text.as_py() in encoder.known]})
+                encoder.encode(text.as_py())
+
+    word = f"word{random.getrandbits(60)}"
+    texts = spark.createDataFrame([(word,)] * 40, "text string").repartition(40)
+    known = [row.known for row in texts.mapInArrow(known_before, "known boolean").collect()]
+    # Each Python worker learns the word once, and there are fewer workers than tasks.
+    assert known.count(False) <= spark.sparkContext.defaultParallelism < len(known)
+
+
 @given(st.lists(st.integers(1, 50)))
 def test_sequences_hold_everything_and_need_no_padding(sizes):
     packer, sequences = Packer(16), []
