@@ -106,5 +106,24 @@ def test_compaction_keeps_every_event_and_takes_new_ones(spark, work):
     assert run().count() == 10
 
 
+def test_compaction_gathers_the_events_of_streams_that_share_a_feed(spark, work):
+    def run():
+        for part in "ab":
+            feeds.start_web_feed(
+                spark, f"{work}/feed/{part}", f"{work}/events/{part}", f"{work}/chk/{part}", available_now=True
+            ).awaitTermination()
+        paths = [f"{work}/events/{part}" for part in "ab"]
+        feeds.start_event_compaction(spark, paths, f"{work}/table", f"{work}/chk2").awaitTermination()
+        return feeds.compacted_events(spark, f"{work}/table")
+
+    for part in "ab":
+        os.makedirs(f"{work}/feed/{part}")
+        land(work, f"{part}/1.txt", "10:00", "10:00")
+    events = run()
+    assert events.count() == 4 and len(events.inputFiles()) == 1
+    land(work, "b/2.txt", "11:00")
+    assert run().count() == 5
+
+
 def test_missing_table_is_empty(spark, work):
     assert batches.read_or_empty(spark, f"{work}/none", "a INT").count() == 0
