@@ -1,6 +1,8 @@
 import random
 
-from eventsmith.llm.topics import learn_topics
+from pyspark.ml.feature import RegexTokenizer
+
+from eventsmith.llm.topics import frequent_words, learn_topics
 
 SUBJECTS = {
     "sport": ["goal", "match", "team", "league", "coach", "player"],
@@ -37,6 +39,13 @@ def test_every_text_of_a_large_corpus_is_learned_from(spark):
     assert model.words.stages[2].numDocs == 30_003
 
 
+def test_frequent_words_are_counted_over_all_texts(spark):
+    texts = spark.createDataFrame([("Bread,bread\nsalt  oven",), ("(bread) SALT an an an",), ("salt;oven bread",), ("flour",)], "text string")
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\P{L}+", minTokenLength=3)
+    assert frequent_words(texts, tokenizer) == ["bread", "salt", "oven", "flour"]
+    assert frequent_words(texts.repartition(3), tokenizer, most=2) == ["bread", "salt"]
+
+
 def test_odd_texts(spark):
     nothing = spark.createDataFrame([(None,), ("",), ("12 :-)",)], "text string")
     assert learn_topics(nothing) is None and learn_topics(nothing.limit(0)) is None
